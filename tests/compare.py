@@ -19,7 +19,9 @@ def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cursor = con.execute(sql)
+    columns = [d[0] for d in cursor.description]
+    return pd.DataFrame(cursor.fetchall(), columns=columns, dtype=object)
 
 
 def _norm(value):
@@ -93,4 +95,5 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns: list
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return df.toPandas()
+    """Collected rows; unlike toPandas, a NULL integer stays None rather than NaN."""
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import windowed
+from tickwise.plans import feed, windowed
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -31,4 +31,15 @@ def catalog() -> dict[str, Query]:
         "leader_streaks": windowed.leader_streaks,
         "profit_rank_per_window": windowed.profit_rank_per_window,
         "daily_top_k_volume": windowed.daily_top_k_volume,
+        "raw_payloads": feed.raw_payloads,
+        "subscribed_messages": feed.subscribed_messages,
+        "decode_ticks": feed.decode_ticks,
+        "parse_tick_time": feed.parse_tick_time,
+        "decode_error_summary": feed.decode_error_summary,
+        "schema_drift_report": feed.schema_drift_report,
+        "duplicate_message_report": feed.duplicate_message_report,
+        "consumer_lag": feed.consumer_lag,
+        "resume_from_committed_offsets": feed.resume_from_committed_offsets,
+        "out_of_order_report": feed.out_of_order_report,
+        "approx_distinct_symbols_hourly": feed.approx_distinct_symbols_hourly,
     }
