@@ -30,14 +30,14 @@ def prefix_max(
     ``order`` must be numeric and ``block`` non-decreasing in ``order``.
     """
     keys = list(keys)
-    staged = df.withColumn("_order", order).withColumn("_block", block)
-    local = (Window.partitionBy(*keys, "_block").orderBy("_order")
+    staged = df.withColumn("__scan_order", order).withColumn("__scan_block", block)
+    local = (Window.partitionBy(*keys, "__scan_block").orderBy("__scan_order")
              .rangeBetween(Window.unboundedPreceding, -1))
-    summary = staged.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
-    earlier_blocks = (Window.partitionBy(*keys).orderBy("_block")
+    summary = staged.groupBy(*keys, "__scan_block").agg(F.max(value).alias("__scan_block_max"))
+    earlier_blocks = (Window.partitionBy(*keys).orderBy("__scan_block")
                       .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*keys, "_block", F.max("_block_max").over(earlier_blocks).alias("_carry"))
-    return (staged.withColumn("_local", F.max(value).over(local))
-            .join(carry, [*keys, "_block"], "left")
-            .withColumn(name, F.greatest("_local", "_carry"))
-            .drop("_order", "_block", "_local", "_carry"))
+    carry = summary.select(*keys, "__scan_block", F.max("__scan_block_max").over(earlier_blocks).alias("__scan_carry"))
+    return (staged.withColumn("__scan_local", F.max(value).over(local))
+            .join(carry, [*keys, "__scan_block"], "left")
+            .withColumn(name, F.greatest("__scan_local", "__scan_carry"))
+            .drop("__scan_order", "__scan_block", "__scan_local", "__scan_carry"))

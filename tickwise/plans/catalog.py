@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import feed, windowed
+from tickwise.plans import archive, feed, jobs, windowed
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -42,4 +42,38 @@ def catalog() -> dict[str, Query]:
         "resume_from_committed_offsets": feed.resume_from_committed_offsets,
         "out_of_order_report": feed.out_of_order_report,
         "approx_distinct_symbols_hourly": feed.approx_distinct_symbols_hourly,
+        "dedupe_ticks": archive.dedupe_ticks,
+        "validate_ticks": archive.validate_ticks,
+        "symbol_variants": archive.symbol_variants,
+        "unknown_symbol_ticks": archive.unknown_symbol_ticks,
+        "enrich_ticks": archive.enrich_ticks,
+        "asset_class_hourly_volume": archive.asset_class_hourly_volume,
+        "volume_rollup": archive.volume_rollup,
+        "stale_symbols": archive.stale_symbols,
+        "watchlist_filter": archive.watchlist_filter,
+        "watchlist_entry_price": archive.watchlist_entry_price,
+        "watchlist_performance": archive.watchlist_performance,
+        "ohlcv_bars_10m": archive.ohlcv_bars_10m,
+        "daily_symbol_summary": archive.daily_symbol_summary,
+        "latest_price_per_symbol": archive.latest_price_per_symbol,
+        "late_tick_report": archive.late_tick_report,
+        "late_window_corrections": archive.late_window_corrections,
+        "trading_sessions": archive.trading_sessions,
+        "gap_report": archive.gap_report,
+        "arrival_delay_quantiles": archive.arrival_delay_quantiles,
+        "approx_profit_quantiles": archive.approx_profit_quantiles,
+        "heavy_hitter_symbols": archive.heavy_hitter_symbols,
+        "sampled_ticks": archive.sampled_ticks,
+        "moving_average_job": jobs.moving_average_job,
+        "profit_job": jobs.profit_job,
+        "volume_job": jobs.volume_job,
+        "event_time_volume_job": jobs.event_time_volume_job,
+        "decode_quarantine_job": jobs.decode_quarantine_job,
+        "land_ticks_job": jobs.land_ticks_job,
+        "streaming_dedup_messages": jobs.streaming_dedup_messages,
+        "streaming_latest_price": jobs.streaming_latest_price,
+        "read_tick_stream": jobs.read_tick_stream,
+        "preview_stream": jobs.preview_stream,
+        "write_window_text": jobs.write_window_text,
+        "analysis_entry_point": jobs.analysis_entry_point,
     }
