@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import bars, quality, reference, sketches, timing
+from tickwise.operators import bars, indicators, quality, reference, sketches, timing
 from tickwise.plans.windowed import window_profit
 from tickwise.sources.tables import read_symbols, read_ticks, read_watchlists
 
@@ -105,3 +105,39 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sample_ticks(read_ticks(spark, data_dir))
+
+
+def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.minute_returns(dedupe_ticks(spark, data_dir))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.price_spikes(dedupe_ticks(spark, data_dir))
+
+
+def ema_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.ema_close(dedupe_ticks(spark, data_dir))
+
+
+def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.bollinger_bands(dedupe_ticks(spark, data_dir))
+
+
+def sma_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.sma_crossover_signals(dedupe_ticks(spark, data_dir))
+
+
+def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.rsi(dedupe_ticks(spark, data_dir))
+
+
+def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.macd_signals(dedupe_ticks(spark, data_dir))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.max_drawdown(dedupe_ticks(spark, data_dir))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.volume_spikes(dedupe_ticks(spark, data_dir))

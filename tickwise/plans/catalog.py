@@ -64,6 +64,15 @@ def catalog() -> dict[str, Query]:
         "approx_profit_quantiles": archive.approx_profit_quantiles,
         "heavy_hitter_symbols": archive.heavy_hitter_symbols,
         "sampled_ticks": archive.sampled_ticks,
+        "minute_returns": archive.minute_returns,
+        "price_spikes": archive.price_spikes,
+        "ema_close": archive.ema_close,
+        "bollinger_bands": archive.bollinger_bands,
+        "sma_crossover_signals": archive.sma_crossover_signals,
+        "rsi_14": archive.rsi_14,
+        "macd_signals": archive.macd_signals,
+        "max_drawdown": archive.max_drawdown,
+        "volume_spikes": archive.volume_spikes,
         "moving_average_job": jobs.moving_average_job,
         "profit_job": jobs.profit_job,
         "volume_job": jobs.volume_job,
