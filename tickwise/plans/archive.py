@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import bars, indicators, quality, reference, sketches, timing
+from tickwise.operators import bars, correlation, indicators, quality, reference, sketches, timing
 from tickwise.plans.windowed import window_profit
 from tickwise.sources.tables import read_symbols, read_ticks, read_watchlists
 
@@ -141,3 +141,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.volume_spikes(dedupe_ticks(spark, data_dir))
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.return_correlation(dedupe_ticks(spark, data_dir))
+
+
+def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.correlated_groups(correlation.return_correlation(dedupe_ticks(spark, data_dir)))

@@ -73,6 +73,8 @@ def catalog() -> dict[str, Query]:
         "macd_signals": archive.macd_signals,
         "max_drawdown": archive.max_drawdown,
         "volume_spikes": archive.volume_spikes,
+        "return_correlation": archive.return_correlation,
+        "correlated_symbol_groups": archive.correlated_symbol_groups,
         "moving_average_job": jobs.moving_average_job,
         "profit_job": jobs.profit_job,
         "volume_job": jobs.volume_job,
