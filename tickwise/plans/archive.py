@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import bars, correlation, indicators, quality, reference, sketches, timing
+from tickwise.operators import bars, correlation, indicators, models, quality, reference, sketches, timing
 from tickwise.plans.windowed import window_profit
 from tickwise.sources.tables import read_symbols, read_ticks, read_watchlists
 
@@ -149,3 +149,25 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlated_groups(correlation.return_correlation(dedupe_ticks(spark, data_dir)))
+
+
+# Training windows end here; the last week of the span is forecast.
+FORECAST_START = dt.datetime(2026, 2, 24)
+
+
+def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.symbol_clusters(dedupe_ticks(spark, data_dir), read_symbols(spark, data_dir))
+
+
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.volatility_regimes(minute_returns(spark, data_dir))
+
+
+def next_window_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickwise.plans.windowed import traded_volume
+
+    return models.next_window_volume_forecast(traded_volume(spark, data_dir), FORECAST_START)
+
+
+def return_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.return_direction_model(dedupe_ticks(spark, data_dir), FORECAST_START)

@@ -75,6 +75,10 @@ def catalog() -> dict[str, Query]:
         "volume_spikes": archive.volume_spikes,
         "return_correlation": archive.return_correlation,
         "correlated_symbol_groups": archive.correlated_symbol_groups,
+        "symbol_clusters": archive.symbol_clusters,
+        "volatility_regimes": archive.volatility_regimes,
+        "next_window_volume_forecast": archive.next_window_volume_forecast,
+        "return_direction_model": archive.return_direction_model,
         "moving_average_job": jobs.moving_average_job,
         "profit_job": jobs.profit_job,
         "volume_job": jobs.volume_job,
