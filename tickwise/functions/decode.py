@@ -76,10 +76,6 @@ def unknown_field_names(variant: Column) -> Column:
                     F.coalesce(inner, F.array().cast("array<string>")))
 
 
-def _measure_text(variant: Column, name: str) -> Column:
-    return F.try_variant_get(variant, f"$.priceData.{name}", "string")
-
-
 def _valid_number_text(text: Column) -> Column:
     return text.isNull() | text.rlike(DECIMAL_TEXT) | (text == F.lit("NaN"))
 
@@ -111,6 +107,37 @@ def timestamp_value(variant: Column, kind: Column) -> Column:
             .when(kind == "text", parse_time_text(text)))
 
 
+def _staged_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Parse each message once and pull out every field the rules look at.
+
+    Each extraction is its own column, referenced by name afterwards, so the
+    optimizer evaluates it once per row instead of once per rule.
+    """
+    text = message_text("value")
+    parsed_rows = messages.select(*keep, text.alias("_text")).withColumn("_v", parsed(F.col("_text")))
+    v = F.col("_v")
+    top = F.try_variant_get(v, "$", "map<string,variant>")
+    prices = F.try_variant_get(v, "$.priceData", "map<string,string>")
+    return parsed_rows.select(
+        *keep,
+        is_single_object(F.col("_text"), v).alias("_one"),
+        top.alias("_top"),
+        F.schema_of_variant(F.try_variant_get(v, "$.priceData", "variant")).alias("_prices_kind"),
+        prices.alias("_prices"),
+        F.try_variant_get(v, "$.timestamp", "variant").alias("_tsv"),
+    ).select(
+        *keep, "_one", "_prices_kind",
+        F.map_keys("_top").alias("_top_keys"),
+        F.map_keys("_prices").alias("_price_keys"),
+        *[F.col("_prices")[m].alias(f"_{m}") for m in MEASURES],
+        F.try_variant_get(F.col("_top")["symbol"], "$", "string").alias("_symbol"),
+        F.when(F.col("_tsv").isNull(), F.lit("absent"))
+        .otherwise(F.schema_of_variant("_tsv")).alias("_ts_type"),
+        F.try_variant_get("_tsv", "$", "string").alias("_ts_text"),
+        F.try_variant_get("_tsv", "$", "bigint").alias("_ts_millis"),
+    )
+
+
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every message row into a tick and an error code.
 
@@ -119,33 +146,32 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     set.  One output row per input row.
     """
     keep = ["topic", "partition", "offset"] if keep is None else keep
-    text = message_text("value")
-    staged = messages.select(*keep, text.alias("_text")).withColumn("_v", parsed(F.col("_text")))
-    v = F.col("_v")
-    measure_texts = {m: _measure_text(v, m) for m in MEASURES}
-    prices_kind = F.schema_of_variant(F.try_variant_get(v, "$.priceData", "variant"))
-    ts_kind = timestamp_kind(v)
-    ts_value = timestamp_value(v, ts_kind)
-    bad_number = ~F.coalesce(
-        F.reduce(F.array(*[_valid_number_text(t) for t in measure_texts.values()]), F.lit(True),
-                 lambda acc, x: acc & x),
-        F.lit(False))
+    fields = _staged_fields(messages, keep)
+    ts_type = F.col("_ts_type")
+    integer = ts_type.isin(*INTEGER_TYPES)
+    text = ts_type == "STRING"
+    ts_value = (F.when(integer, F.timestamp_millis("_ts_millis"))
+                .when(text, parse_time_text(F.col("_ts_text"))))
+    numbers_ok = F.lit(True)
+    for m in MEASURES:
+        numbers_ok = numbers_ok & _valid_number_text(F.col(f"_{m}"))
     error = (
-        F.when(~is_single_object(F.col("_text"), v), F.lit("malformed_json"))
-        .when(_has_unknown(_keys(v, "$"), TOP_LEVEL_FIELDS) | _has_unknown(_keys(v, "$.priceData"), PRICE_FIELDS),
+        F.when(~F.col("_one"), F.lit("malformed_json"))
+        .when(_has_unknown(F.col("_top_keys"), TOP_LEVEL_FIELDS) | _has_unknown(F.col("_price_keys"), PRICE_FIELDS),
               F.lit("unknown_field"))
-        .when(F.coalesce(~prices_kind.startswith("OBJECT"), F.lit(True)), F.lit("missing_prices"))
-        .when(bad_number, F.lit("bad_number"))
-        .when(ts_kind.isin("integer", "text") & ts_value.isNull(), F.lit("bad_timestamp"))
-        .when(ts_kind == "other", F.lit("bad_timestamp"))
+        .when(F.coalesce(~F.col("_prices_kind").startswith("OBJECT"), F.lit(True)), F.lit("missing_prices"))
+        .when(~numbers_ok, F.lit("bad_number"))
+        .when((integer | text) & F.col("_ts").isNull(), F.lit("bad_timestamp"))
+        .when(~(integer | text | ts_type.isin("absent", "VOID")), F.lit("bad_timestamp"))
     )
+    staged = fields.withColumn("_ts", ts_value).withColumn("error", error)
     ok = F.col("error").isNull()
-    fields = [F.when(ok, F.try_variant_get(v, "$.symbol", "string")).alias("symbol"),
-              F.when(ok, ts_value).alias("ts")]
-    fields += [F.when(ok, F.coalesce(t.try_cast("double"), F.lit(0.0))).alias(m)
-               for m, t in measure_texts.items()]
-    with_error = staged.withColumn("error", error)
-    return with_error.select(*keep, *fields, "error")
+    out = [F.when(ok, F.col("_symbol")).alias("symbol"), F.when(ok, F.col("_ts")).alias("ts")]
+    out += [F.when(ok, F.coalesce(F.col(f"_{m}").try_cast("double"), F.lit(0.0))).alias(m) for m in MEASURES]
+    # The decoded row leaves through a one-element generator.  Filters on the
+    # decoded columns (``error IS NULL`` above all) then stay above it instead
+    # of being pushed down with the whole parse inlined into the condition.
+    return staged.select(*keep, F.inline(F.array(F.struct(*out, F.col("error")))))
 
 
 def parse_tick_time(messages: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import series
 from tickwise.operators.scan import prefix_max
+from tickwise.session import materialize
+from tickwise.operators.windows import window_agg
 
 ROLLING_CHUNK = series.CHUNK_ROWS
 
@@ -94,27 +96,35 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
         F.avg("gain").alias("gain_init"), F.avg("loss").alias("loss_init"), F.count(F.lit(1)).alias("seeded"))
     seeds = seeds.where(F.col("seeded") == n - 1)
     tail = changes.where(F.col("idx") >= n).withColumn("pos", F.col("idx") - n)
-    gains = series.ema(tail, "gain", 1.0 / n, seeds.select("symbol", F.col("gain_init").alias("init")),
-                       name="avg_gain")
-    both = series.ema(gains, "loss", 1.0 / n, seeds.select("symbol", F.col("loss_init").alias("init")),
-                      name="avg_loss")
+    both = series.emas(tail, [
+        ("avg_gain", "gain", 1.0 / n, seeds.select("symbol", F.col("gain_init").alias("avg_gain__init"))),
+        ("avg_loss", "loss", 1.0 / n, seeds.select("symbol", F.col("loss_init").alias("avg_loss__init"))),
+    ])
     value = (F.when(F.col("avg_loss") == 0, F.when(F.col("avg_gain") > 0, F.lit(100.0)).otherwise(F.lit(50.0)))
              .otherwise(100 - 100 / (1 + F.col("avg_gain") / F.col("avg_loss"))))
     return both.select("symbol", "ts", value.alias("rsi"))
 
 
 def macd_signals(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Bars where the MACD line crosses its signal line ('up' or 'down')."""
+    """Bars where the MACD line crosses its signal line ('up' or 'down').
+
+    Both EMAs of close come from one pass; the signal EMA runs over their
+    difference.  The chain is cut by writing each EMA pass below the
+    checkpoint root, so later stages do not recompute the earlier ones.
+    """
     indexed = _valid_indexed(bars).withColumnRenamed("idx", "pos")
-    init = series.first_value_per_key(indexed, "close", idx="pos")
-    lines = series.ema(indexed, "close", 2.0 / (fast + 1), init, name="ema_fast")
-    lines = series.ema(lines, "close", 2.0 / (slow + 1), init, name="ema_slow")
-    lines = lines.withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
-    macd_init = series.first_value_per_key(lines, "macd", idx="pos")
-    lines = series.ema(lines, "macd", 2.0 / (signal + 1), macd_init, name="signal")
-    lines = lines.withColumn("hist", F.col("macd") - F.col("signal"))
-    joined = series.previous_values(lines.select("symbol", "pos", "ts", "macd", "signal", "hist"), ["hist"],
-                                    idx="pos")
+    first = indexed.where(F.col("pos") == 0).select("symbol", F.col("close").alias("ema_fast__init"),
+                                                    F.col("close").alias("ema_slow__init"))
+    lines = series.emas(indexed, [
+        ("ema_fast", "close", 2.0 / (fast + 1), first.select("symbol", "ema_fast__init")),
+        ("ema_slow", "close", 2.0 / (slow + 1), first.select("symbol", "ema_slow__init")),
+    ])
+    lines = lines.select("symbol", "pos", "ts", (F.col("ema_fast") - F.col("ema_slow")).alias("macd"))
+    lines = materialize(lines, "macd-lines")
+    macd_init = lines.where(F.col("pos") == 0).select("symbol", F.col("macd").alias("signal__init"))
+    lines = series.emas(lines, [("signal", "macd", 2.0 / (signal + 1), macd_init)])
+    lines = materialize(lines.withColumn("hist", F.col("macd") - F.col("signal")), "macd-signal")
+    joined = series.previous_values(lines, ["hist"], idx="pos")
     direction = (F.when((F.col("hist") > 0) & (F.col("prev_hist") <= 0), F.lit("up"))
                  .when((F.col("hist") < 0) & (F.col("prev_hist") >= 0), F.lit("down")))
     return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
@@ -155,3 +165,10 @@ def volume_spikes(bars: DataFrame, lookback: int = 60, factor: float = 10.0) ->
     return (staged.where(~F.col("halo") & (F.col("idx") >= lookback)
                          & (F.col("abs_volume") > factor * F.col("baseline")))
             .select("symbol", "ts", "abs_volume", "baseline"))
+
+
+def rolling_volatility(returns: DataFrame, length: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Sample standard deviation of one-bar log returns per symbol and sliding window."""
+    valid = returns.where(F.col("log_return").isNotNull())
+    return window_agg(valid, F.count(F.lit(1)).alias("n_returns"), F.stddev_samp("log_return").alias("volatility"),
+                      length=length, slide=slide)

@@ -89,33 +89,49 @@ def ema(rows: DataFrame, x: str, alpha: float, init: DataFrame, key: str = "symb
     ``pos`` numbers each key's rows from 0; ``init`` holds ``(key, init)``, the
     value before position 0.  ``x`` must not be NULL.
     """
-    c = 1.0 - alpha
-    size = chunk_rows_for(alpha)
-    k = F.col(pos) % size
+    return emas(rows, [(name, x, alpha, init.select(key, F.col("init").alias(name + "__init")))], key, pos)
+
+
+def emas(rows: DataFrame, specs: list[tuple[str, str, float, DataFrame]], key: str = "symbol",
+         pos: str = "pos") -> DataFrame:
+    """Several EMAs in one pass: ``specs`` holds ``(name, x, alpha, init)`` where
+    ``init`` has columns ``(key, name + "__init")``.
+
+    One chunking serves all of them: the longest chunk any alpha needs.
+    """
+    size = max(chunk_rows_for(alpha) for _, _, alpha, _ in specs)
+    for _, _, alpha, _ in specs:
+        if size * -math.log(1.0 - alpha) > 700:
+            raise ValueError("alphas too far apart for one chunking")
+    k = F.col("__ema_k")
     staged = (rows.withColumn("__ema_chunk", F.floor(F.col(pos) / size).cast("bigint"))
-              .withColumn("__ema_k", k))
+              .withColumn("__ema_k", F.col(pos) % size))
     in_chunk = Window.partitionBy(key, "__ema_chunk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    scaled = F.lit(alpha) * F.col(x) * F.pow(F.lit(c), -F.col("__ema_k"))
-    staged = staged.withColumn("__ema_local", F.pow(F.lit(c), F.col("__ema_k")) * F.sum(scaled).over(in_chunk))
-
-    ends = staged.groupBy(key, "__ema_chunk").agg(F.max_by("__ema_local", pos).alias("__ema_end"))
-    last1 = ends.select(F.col(key).alias("__k1"), (F.col("__ema_chunk") + 1).alias("__c1"),
-                        F.col("__ema_end").alias("__end1"))
-    last2 = ends.select(F.col(key).alias("__k2"), (F.col("__ema_chunk") + 2).alias("__c2"),
-                        F.col("__ema_end").alias("__end2"))
-    starts = init.select(F.col(key).alias("__k0"), F.col("init").alias("__init"))
-    joined = (staged
-              .join(last1, (F.col(key) == F.col("__k1")) & (F.col("__ema_chunk") == F.col("__c1")), "left")
-              .join(last2, (F.col(key) == F.col("__k2")) & (F.col("__ema_chunk") == F.col("__c2")), "left")
-              .join(starts, F.col(key) == F.col("__k0"), "left"))
-    full = c ** size
-    carry = (F.when(F.col("__ema_chunk") == 0, F.col("__init"))
-             .when(F.col("__ema_chunk") == 1, F.col("__end1") + F.lit(full) * F.col("__init"))
-             .otherwise(F.col("__end1") + F.lit(full) * F.col("__end2")))
-    value = F.col("__ema_local") + F.pow(F.lit(c), F.col("__ema_k") + 1) * carry
-    return (joined.withColumn(name, value)
-            .drop("__ema_chunk", "__ema_k", "__ema_local", "__k1", "__c1", "__end1", "__k2", "__c2", "__end2",
-                  "__k0", "__init"))
+    for name, x, alpha, _ in specs:
+        c = 1.0 - alpha
+        scaled = F.lit(alpha) * F.col(x) * F.pow(F.lit(c), -k)
+        staged = staged.withColumn(f"{name}__local", F.pow(F.lit(c), k) * F.sum(scaled).over(in_chunk))
+
+    ends = staged.groupBy(key, "__ema_chunk").agg(
+        *[F.max_by(f"{name}__local", pos).alias(f"{name}__end") for name, _, _, _ in specs])
+    for back in (1, 2):
+        shifted = ends.select(F.col(key).alias(f"__k{back}"), (F.col("__ema_chunk") + back).alias(f"__c{back}"),
+                              *[F.col(f"{name}__end").alias(f"{name}__end{back}") for name, _, _, _ in specs])
+        staged = staged.join(shifted, (F.col(key) == F.col(f"__k{back}"))
+                             & (F.col("__ema_chunk") == F.col(f"__c{back}")), "left")
+    for _, _, _, init in specs:
+        staged = staged.join(init, key, "left")
+    helpers = ["__ema_chunk", "__ema_k", "__k1", "__c1", "__k2", "__c2"]
+    for name, _, alpha, _ in specs:
+        c = 1.0 - alpha
+        full = c ** size
+        start, end1, end2 = F.col(f"{name}__init"), F.col(f"{name}__end1"), F.col(f"{name}__end2")
+        carry = (F.when(F.col("__ema_chunk") == 0, start)
+                 .when(F.col("__ema_chunk") == 1, end1 + F.lit(full) * start)
+                 .otherwise(end1 + F.lit(full) * end2))
+        staged = staged.withColumn(name, F.col(f"{name}__local") + F.pow(F.lit(c), k + 1) * carry)
+        helpers += [f"{name}__local", f"{name}__init", f"{name}__end1", f"{name}__end2"]
+    return staged.drop(*helpers)
 
 
 def first_value_per_key(indexed: DataFrame, value: str | Column, key: str = "symbol", idx: str = "idx",

@@ -111,6 +111,10 @@ def minute_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.minute_returns(dedupe_ticks(spark, data_dir))
 
 
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicators.rolling_volatility(minute_returns(spark, data_dir))
+
+
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.price_spikes(dedupe_ticks(spark, data_dir))
 

@@ -65,6 +65,7 @@ def catalog() -> dict[str, Query]:
         "heavy_hitter_symbols": archive.heavy_hitter_symbols,
         "sampled_ticks": archive.sampled_ticks,
         "minute_returns": archive.minute_returns,
+        "rolling_volatility": archive.rolling_volatility,
         "price_spikes": archive.price_spikes,
         "ema_close": archive.ema_close,
         "bollinger_bands": archive.bollinger_bands,

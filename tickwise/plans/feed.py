@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.functions import decode
 from tickwise.operators import feed
-from tickwise.sources.tables import read_consumer_offsets, read_messages
+from tickwise.sources.tables import read_consumer_offsets, read_messages, spread_small_input
 
 # Topics subscribed by the example read: split on commas only, repeats collapse.
 EXAMPLE_TOPICS = "bars.fx,bars.crypto,bars.fx"
@@ -14,6 +14,10 @@ EXAMPLE_TOPICS = "bars.fx,bars.crypto,bars.fx"
 EXAMPLE_GROUP = "profit-reader"
 
 
+def _parse_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_small_input(read_messages(spark, data_dir))
+
+
 def raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.raw_payloads(read_messages(spark, data_dir))
 
@@ -24,19 +28,19 @@ def subscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_messages(read_messages(spark, data_dir))
+    return decode.decode_messages(_parse_input(spark, data_dir))
 
 
 def parse_tick_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.parse_tick_time(read_messages(spark, data_dir))
+    return decode.parse_tick_time(_parse_input(spark, data_dir))
 
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.decode_error_summary(read_messages(spark, data_dir))
+    return feed.decode_error_summary(_parse_input(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.schema_drift_report(read_messages(spark, data_dir))
+    return feed.schema_drift_report(_parse_input(spark, data_dir))
 
 
 def duplicate_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +57,8 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.out_of_order_report(read_messages(spark, data_dir))
+    return feed.out_of_order_report(_parse_input(spark, data_dir))
 
 
 def approx_distinct_symbols_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.approx_distinct_symbols_hourly(read_messages(spark, data_dir))
+    return feed.approx_distinct_symbols_hourly(_parse_input(spark, data_dir))

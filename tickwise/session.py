@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tickwise session relies on: UTC wall clock (bar times are
 # zone-less UTC text) and adaptive execution for runtime re-planning.
@@ -55,3 +55,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=False)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage of a multi-stage computation (each later stage starts
+    from the written table) with a single evaluation, unlike an eager
+    ``checkpoint()``, which evaluates its input once to count and again to
+    write unless it was cached.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

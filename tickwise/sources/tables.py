@@ -39,3 +39,16 @@ def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_consumer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "consumer_offsets")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartition an input that has fewer splits than cores.
+
+    For CPU-heavy per-row work such as JSON parsing.  A large input already
+    has at least one split per core and is returned unchanged, so no shuffle
+    is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
