@@ -166,3 +166,12 @@ def test_parse_tick_time(spark):
     assert got[0] == ("2024-01-01 00:00:00", dt.datetime(2024, 1, 1))
     assert got[1] == ("1704067200000", dt.datetime(2024, 1, 1))
     assert got[2] == ("2024-01-01T00:00:00Z", None)
+
+
+def test_error_policies(spark):
+    rows = [("t", 0, 1, b'{"symbol":"A","priceData":{"close":1}}'), ("t", 0, 2, b'{"symbol":')]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    assert decode_messages(messages, on_error="keep").count() == 2
+    assert [r.offset for r in decode_messages(messages, on_error="drop").collect()] == [1]
+    with pytest.raises(Exception, match="undecodable message: malformed_json"):
+        decode_messages(messages, on_error="fail").collect()

@@ -138,13 +138,17 @@ def _staged_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: list[str] | None = None, on_error: str = "keep") -> DataFrame:
     """Decode every message row into a tick and an error code.
 
     Returns ``keep`` (default: topic, partition, offset) followed by symbol, ts,
     open, high, low, close, volume and error.  Fields are NULL when error is
-    set.  One output row per input row.
+    set.  ``on_error`` decides what happens to undecodable rows: ``keep``
+    (one output row per input row), ``drop`` (left out) or ``fail`` (the
+    query stops with the error code, as a job that must not skip data would).
     """
+    if on_error not in ("keep", "drop", "fail"):
+        raise ValueError("on_error must be keep, drop or fail")
     keep = ["topic", "partition", "offset"] if keep is None else keep
     fields = _staged_fields(messages, keep)
     ts_type = F.col("_ts_type")
@@ -171,7 +175,13 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     # The decoded row leaves through a one-element generator.  Filters on the
     # decoded columns (``error IS NULL`` above all) then stay above it instead
     # of being pushed down with the whole parse inlined into the condition.
-    return staged.select(*keep, F.inline(F.array(F.struct(*out, F.col("error")))))
+    decoded = staged.select(*keep, F.inline(F.array(F.struct(*out, F.col("error")))))
+    if on_error == "drop":
+        return decoded.where(F.col("error").isNull())
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit("undecodable message: "), F.col("error")))
+        return decoded.withColumn("error", F.when(F.col("error").isNotNull(), failure.cast("string")))
+    return decoded
 
 
 def parse_tick_time(messages: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ batch queries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
 from tickwise.streaming import jobs, sinks
-from tickwise.streaming.changelog import BATCH_COLUMN
+from tickwise.streaming.changelog import BATCH_COLUMN, latest_per_key
 from tickwise.streaming.sources import landed_stream
 
 CATCH_UP = {"availableNow": True}
@@ -117,5 +116,4 @@ def analysis_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_analysis(spark, "landed", ALL_TOPICS, "2", landed_path=table_path(data_dir, "tick_messages"),
                        work_dir=new_work_dir(spark, "entry"), trigger=CATCH_UP)
     run.await_all()
-    return (spark.read.parquet(run.paths["announcements"]).drop(BATCH_COLUMN)
-            .groupBy("window_end").agg(F.max_by("line", F.lit(1)).alias("line")))
+    return latest_per_key(spark.read.parquet(run.paths["announcements"]), ["window_end"])

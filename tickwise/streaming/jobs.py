@@ -119,7 +119,7 @@ def read_scores(spark: SparkSession, partials_path: str, analysis: Analysis) ->
 
 
 def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict[str, str],
-                            length: str, announce: bool):
+                            length: str, announce: bool, preview_rows: int = 0):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, bad = split_decoded(batch)
@@ -138,6 +138,8 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
                                  analysis).persist()
         sinks.write_window_text(sinks.window_lines(scores, analysis.measure, analysis.text_prefix),
                                 paths["text"])
+        if preview_rows:
+            sinks.preview(scores.orderBy("window_start", "symbol"), preview_rows)
         if analysis.label is not None:
             top = leaders.top_symbol(scores, analysis.measure)
             changelog.write_batch(top, paths["leaders"], batch_id)
@@ -171,7 +173,9 @@ def start_analysis(messages: DataFrame, analysis: Analysis | int, work_dir: str,
 
     Outputs under ``work_dir``: ``partials`` (mergeable aggregates),
     ``text`` (one folder per window), ``quarantine`` (undecodable messages),
-    and for profit and volume ``leaders`` and ``announcements``.
+    and for profit and volume ``leaders`` and ``announcements``.  With
+    ``preview_rows`` the first raw messages and window results of every
+    micro-batch are shown on the console.
     """
     spark = messages.sparkSession
     if isinstance(analysis, int):
@@ -179,7 +183,7 @@ def start_analysis(messages: DataFrame, analysis: Analysis | int, work_dir: str,
     names = ["partials", "text", "quarantine", "leaders", "announcements", "checkpoint", "preview"]
     paths = {name: f"{work_dir}/{name}" for name in names}
     writer = (messages.writeStream
-              .foreachBatch(_process_analysis_batch(spark, analysis, paths, length, announce))
+              .foreachBatch(_process_analysis_batch(spark, analysis, paths, length, announce, preview_rows))
               .option("checkpointLocation", f"{paths['checkpoint']}/analysis"))
     queries = [_trigger(writer, trigger).queryName(f"{analysis.name}-{work_dir.rsplit('/', 1)[-1]}").start()]
     if preview_rows:
