@@ -139,3 +139,33 @@ def test_event_time_job_counts_late_ticks(spark, scratch_dir):
            for r in spark.read.parquet(run.paths["scores"]).collect()}
     assert got == {(0, "A"): 5.0, (20, "A"): 2.0, (20, "B"): 1.0}
     assert jobs.dropped_by_watermark(run) == 1
+
+
+def test_streaming_record_holder(spark, scratch_dir):
+    from tickwise.streaming.records import run_record_holder_once
+
+    # The nine golden ticks (made up for the test) plus a far-future sentinel
+    # that moves the watermark past the last real window.
+    ticks = [("BTC", "00:00:00", 100, 98, 10), ("ETH", "00:01:00", 50, 49, -30), ("BTC", "00:04:59", 98, 98, -10),
+             ("BTC", "00:05:00", 98, 106, 5), ("ETH", "00:09:59", 49, 52, 5), ("ETH", "00:10:00", 52, 55, 20),
+             ("LTC", "00:12:00", 20, 23, -20), ("XRP", "00:30:00", 1, 9, 35), ("LTC", "00:41:00", 23, 33, -36),
+             ("ZZZ", "02:00:00", 1, 1, 0)]
+    rows = []
+    for i, (sym, t, o, c, v) in enumerate(ticks):
+        text = ('{"symbol":"%s","timestamp":"2024-01-01 %s","priceData":{"open":%s,"close":%s,"volume":%s}}'
+                % (sym, t, o, c, v))
+        rows.append((None, text.encode(), "t", 0, i))
+    frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    frame = frame.select("*", F.lit("2024-01-01 03:00:00").cast("timestamp").alias("timestamp"),
+                         F.lit(1).alias("timestampType"))
+    log = os.path.join(scratch_dir, "log")
+    frame.coalesce(1).write.parquet(log)
+    run = run_record_holder_once(landed_stream(spark, log), os.path.join(scratch_dir, "rec"), "volume")
+    got = [(r.window_end.minute, r.symbol, r.score)
+           for r in spark.read.parquet(run.paths["records"]).orderBy("window_end").collect()]
+    assert got == [(10, "ETH", 35.0), (20, "ETH", 35.0), (40, "ETH", 35.0), (50, "LTC", 36.0)]
+    profit = run_record_holder_once(landed_stream(spark, log), os.path.join(scratch_dir, "profit"), "profit")
+    lines = [r.line for r in spark.read.parquet(profit.paths["records"]).orderBy("window_end").collect()]
+    assert lines == ["Most Profitable stock: null", "Most Profitable stock: BTC", "Most Profitable stock: BTC",
+                     "Most Profitable stock: BTC", "Most Profitable stock: BTC", "Most Profitable stock: BTC",
+                     "Most Profitable stock: LTC", "Most Profitable stock: LTC"]
