@@ -169,6 +169,7 @@ def test_parse_tick_time(spark):
 
 
 def test_error_policies(spark):
+    # Two made-up messages: one valid, one truncated.
     rows = [("t", 0, 1, b'{"symbol":"A","priceData":{"close":1}}'), ("t", 0, 2, b'{"symbol":')]
     messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     assert decode_messages(messages, on_error="keep").count() == 2

@@ -108,6 +108,7 @@ def test_latest_price_matches_batch(spark, split_log, scratch_dir):
 
 
 def test_event_time_job_counts_late_ticks(spark, scratch_dir):
+    # Made-up messages, one per micro-batch.
     rows = [
         ("t", 0, 1, '{"symbol":"A","timestamp":"2024-01-01 00:00:00","priceData":{"volume":-5}}'),
         ("t", 0, 2, '{"symbol":"A","timestamp":"2024-01-01 00:20:00","priceData":{"volume":2}}'),

@@ -57,6 +57,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .distinct())
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
+    held = None
     for round_no in range(1, max_iterations + 1):
         offered = (both.join(labels, both["src"] == labels["node"])
                    .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
@@ -68,6 +69,9 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
         else:
             updated = updated.persist()
         moved = updated.where(F.col("_moved")).limit(1).count()
+        if held is not None:
+            held.unpersist()
+        held = updated
         labels = updated.drop("_moved")
         if moved == 0:
             break

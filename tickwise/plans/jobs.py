@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.schemas import MESSAGE_COLUMNS
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
 from tickwise.streaming import jobs, sinks
@@ -73,7 +74,7 @@ def streaming_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with each record once."""
     run = jobs.start_dedup(_messages(spark, data_dir), new_work_dir(spark, "dedup"), trigger=CATCH_UP)
     run.await_all()
-    return spark.read.parquet(run.paths["messages"]).drop(BATCH_COLUMN)
+    return spark.read.parquet(run.paths["messages"]).select(*MESSAGE_COLUMNS)
 
 
 def streaming_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,20 +46,40 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def append_new_records(batch: DataFrame, table: str, batch_id: int, keys: list[str],
-                       spark: SparkSession) -> int:
-    """Insert the batch's rows whose key is not yet in ``table`` (insert-only merge).
+OFFSET_BUCKET = 1 << 20
+RECORD_KEYS = ["topic", "partition", "offset"]
+RECORD_LAYOUT = ["topic", "partition", "offset_bucket"]
 
-    Copies inside the batch collapse to one row.  Rows written earlier by this
-    same batch id are ignored when checking, so a retried batch writes the
-    same rows again.
+
+def with_offset_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn("offset_bucket", F.floor(F.col("offset") / OFFSET_BUCKET).cast("bigint"))
+
+
+def append_new_records(batch: DataFrame, table: str, batch_id: int, spark: SparkSession) -> int:
+    """Insert the batch's records whose (topic, partition, offset) the table lacks.
+
+    An insert-only merge.  Copies inside the batch collapse to one row.  The
+    table is laid out by topic, partition and offset bucket, and only the
+    buckets this batch touches are read to find existing keys, so the cost
+    of a batch does not grow with the table.  Rows written earlier by this
+    same batch id are ignored, so a retried batch writes the same rows again.
     """
-    fresh = batch.dropDuplicates(keys)
+    fresh = with_offset_bucket(batch.dropDuplicates(RECORD_KEYS)).persist()
     if table_exists(spark, table):
-        existing = spark.read.parquet(table).where(F.col(BATCH_COLUMN) != batch_id).select(*keys)
-        fresh = fresh.join(existing, keys, "left_anti")
-    fresh = fresh.persist()
-    written = fresh.count()
-    write_batch(fresh, table, batch_id)
+        # The touched buckets: at most a few per Kafka partition in one batch.
+        buckets = fresh.select(*RECORD_LAYOUT).distinct().collect()
+        touched = F.lit(False)
+        for row in buckets:
+            touched = touched | ((F.col("topic") == row.topic) & (F.col("partition") == row.partition)
+                                 & (F.col("offset_bucket") == row.offset_bucket))
+        existing = (spark.read.parquet(table).where(touched & (F.col(BATCH_COLUMN) != batch_id))
+                    .select(*RECORD_KEYS))
+        fresh_new = fresh.join(existing, RECORD_KEYS, "left_anti")
+    else:
+        fresh_new = fresh
+    fresh_new = fresh_new.persist()
+    written = fresh_new.count()
+    write_batch(fresh_new, table, batch_id, partition_by=RECORD_LAYOUT)
+    fresh_new.unpersist()
     fresh.unpersist()
     return written

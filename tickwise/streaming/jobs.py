@@ -268,8 +268,8 @@ def start_landing(messages: DataFrame, work_dir: str, trigger: dict | None = Non
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, bad = split_decoded(batch)
-        changelog.append_new_records(good, paths["ticks"], batch_id, ["topic", "partition", "offset"], spark)
-        changelog.append_new_records(bad, paths["quarantine"], batch_id, ["topic", "partition", "offset"], spark)
+        changelog.append_new_records(good, paths["ticks"], batch_id, spark)
+        changelog.append_new_records(bad, paths["quarantine"], batch_id, spark)
         batch.unpersist()
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", paths["checkpoint"])
@@ -282,7 +282,7 @@ def start_dedup(messages: DataFrame, work_dir: str, trigger: dict | None = None)
     paths = {name: f"{work_dir}/{name}" for name in ["messages", "checkpoint"]}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_new_records(batch, paths["messages"], batch_id, ["topic", "partition", "offset"], spark)
+        changelog.append_new_records(batch, paths["messages"], batch_id, spark)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", paths["checkpoint"])
     return JobRun([_trigger(writer, trigger).start()], paths)
