@@ -131,9 +131,15 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
         changelog.write_batch(partials, paths["partials"], batch_id, partition_by=["window_day"])
         batch.unpersist()
 
-        touched = (spark.read.parquet(f"{paths['partials']}/{changelog.BATCH_COLUMN}={batch_id}")
-                   .select("window_day", "window_start").distinct())
-        all_partials = spark.read.parquet(paths["partials"])
+        written = f"{paths['partials']}/{changelog.BATCH_COLUMN}={batch_id}"
+        if not changelog.table_exists(spark, written):
+            return
+        touched = spark.read.parquet(written).select("window_day", "window_start").distinct()
+        # Days this batch touched (a handful): read only their partial-aggregate folders.
+        days = [row.window_day for row in touched.select("window_day").distinct().collect()]
+        if not days:
+            return
+        all_partials = spark.read.parquet(paths["partials"]).where(F.col("window_day").isin(days))
         scores = analysis_scores(all_partials.join(touched, ["window_day", "window_start"], "left_semi"),
                                  analysis).persist()
         sinks.write_window_text(sinks.window_lines(scores, analysis.measure, analysis.text_prefix),
