@@ -12,7 +12,7 @@ partitioned by block, and across blocks over a summary with one row per block.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFIT_LABEL = "Most Profitable stock: "
@@ -145,5 +145,11 @@ def daily_top_k_volume(ticks: DataFrame, k: int = 5) -> DataFrame:
             .select("day", "rank", "symbol", "total_volume"))
 
 
-def is_leader_column(score: Column) -> Column:
-    return score.isNotNull() & ~F.isnan(score)
+def leader_share(top: DataFrame) -> DataFrame:
+    """How many windows each symbol led, and its share of all led windows.
+
+    The total is a scalar subquery, evaluated once by Spark.
+    """
+    total = top.agg(F.count(F.lit(1))).scalar()
+    return (top.groupBy("symbol").agg(F.count(F.lit(1)).alias("windows"), F.max("score").alias("best_score"))
+            .select("symbol", "windows", (F.col("windows") / total).alias("share"), "best_score"))

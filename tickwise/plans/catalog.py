@@ -27,6 +27,8 @@ def catalog() -> dict[str, Query]:
         "record_profit_symbol": windowed.record_profit_symbol,
         "record_volume_symbol": windowed.record_volume_symbol,
         "record_changes": windowed.record_changes,
+        "record_volume_changes": windowed.record_volume_changes,
+        "leader_share": windowed.leader_share,
         "announce_leader": windowed.announce_leader,
         "leader_streaks": windowed.leader_streaks,
         "profit_rank_per_window": windowed.profit_rank_per_window,

@@ -77,6 +77,16 @@ def record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.record_changes(top_profit_symbol(spark, data_dir))
 
 
+def record_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows in which a new traded-volume record was set."""
+    return leaders.record_changes(top_volume_symbol(spark, data_dir))
+
+
+def leader_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding windows led by each symbol by profit, and their share of all windows."""
+    return leaders.leader_share(top_profit_symbol(spark, data_dir))
+
+
 def announce_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.announce(record_profit_symbol(spark, data_dir), leaders.PROFIT_LABEL)
 
