@@ -115,7 +115,27 @@ def analysis_scores(partials: DataFrame, analysis: Analysis) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, partials_path: str, analysis: Analysis) -> DataFrame:
-    return analysis_scores(spark.read.parquet(partials_path), analysis)
+    return analysis_scores(read_partials(spark, partials_path), analysis)
+
+
+def write_partials(partials: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch's partial aggregates under ``window_day=D/batch_id=N``.
+
+    Day first, so a batch that touches a few days lists and reads only those
+    folders.  Dynamic partition overwrite replaces exactly this batch's
+    folders, so a retried batch writes the same rows again.
+    """
+    (partials.withColumn(changelog.BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("window_day", changelog.BATCH_COLUMN).parquet(path))
+
+
+def read_partials(spark: SparkSession, path: str, days: list | None = None) -> DataFrame:
+    """All partial aggregates, or those of the given window days only."""
+    if days is None:
+        return spark.read.parquet(path)
+    folders = [f"{path}/window_day={day.isoformat()}" for day in days]
+    return spark.read.option("basePath", path).parquet(*folders)
 
 
 def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict[str, str],
@@ -127,31 +147,29 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
         window = window_column("arrival_ts", length, analysis.slide)
         partials = (good.groupBy(window, "symbol").agg(*analysis.partial_columns())
                     .transform(flatten_window)
-                    .withColumn("window_day", F.to_date("window_start")))
-        changelog.write_batch(partials, paths["partials"], batch_id, partition_by=["window_day"])
+                    .withColumn("window_day", F.to_date("window_start"))).persist()
+        write_partials(partials, paths["partials"], batch_id)
         batch.unpersist()
 
-        written = f"{paths['partials']}/{changelog.BATCH_COLUMN}={batch_id}"
-        if not changelog.table_exists(spark, written):
-            return
-        touched = spark.read.parquet(written).select("window_day", "window_start").distinct()
-        # Days this batch touched (a handful): read only their partial-aggregate folders.
+        touched = partials.select("window_day", "window_start").distinct().persist()
+        # The days this batch touched: a handful, whatever the size of the table.
         days = [row.window_day for row in touched.select("window_day").distinct().collect()]
-        if not days:
-            return
-        all_partials = spark.read.parquet(paths["partials"]).where(F.col("window_day").isin(days))
-        scores = analysis_scores(all_partials.join(touched, ["window_day", "window_start"], "left_semi"),
-                                 analysis).persist()
-        sinks.write_window_text(sinks.window_lines(scores, analysis.measure, analysis.text_prefix),
-                                paths["text"])
-        if preview_rows:
-            sinks.preview(scores.orderBy("window_start", "symbol"), preview_rows)
-        if analysis.label is not None:
-            top = leaders.top_symbol(scores, analysis.measure)
-            changelog.write_batch(top, paths["leaders"], batch_id)
-            if announce:
-                _announce(spark, analysis, paths, scores, batch_id)
-        scores.unpersist()
+        if days:
+            merged = read_partials(spark, paths["partials"], days).join(
+                touched, ["window_day", "window_start"], "left_semi")
+            scores = analysis_scores(merged, analysis).persist()
+            sinks.write_window_text(sinks.window_lines(scores, analysis.measure, analysis.text_prefix),
+                                    paths["text"])
+            if preview_rows:
+                sinks.preview(scores.orderBy("window_start", "symbol"), preview_rows)
+            if analysis.label is not None:
+                top = leaders.top_symbol(scores, analysis.measure)
+                changelog.write_batch(top, paths["leaders"], batch_id)
+                if announce:
+                    _announce(spark, analysis, paths, scores, batch_id)
+            scores.unpersist()
+        touched.unpersist()
+        partials.unpersist()
 
     return process
 
