@@ -60,7 +60,7 @@ def decode_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of undecodable messages written by the splitting job."""
     run = jobs.start_quarantine(_messages(spark, data_dir), new_work_dir(spark, "quarantine"), trigger=CATCH_UP)
     run.await_all()
-    return spark.read.parquet(run.paths["quarantine"]).drop(BATCH_COLUMN)
+    return spark.read.parquet(run.paths["quarantine"]).select(*jobs.QUARANTINE_COLUMNS)
 
 
 def land_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,10 +52,11 @@ class Analysis:
 
     def final(self) -> Column:
         s = {name: F.sum(name) for name in self.partials}
+        # A mean over no values is NULL, as Spark's avg gives.
         if self.name == "moving_average":
-            value = s["sum_close"] / s["n_close"]
+            value = F.try_divide(s["sum_close"], s["n_close"])
         elif self.name == "profit":
-            value = s["sum_close"] / s["n_close"] - s["sum_open"] / s["n_open"]
+            value = F.try_divide(s["sum_close"], s["n_close"]) - F.try_divide(s["sum_open"], s["n_open"])
         else:
             value = s["sum_abs_volume"]
         return value.alias(self.measure)
