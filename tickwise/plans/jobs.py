@@ -14,7 +14,7 @@ from tickwise.schemas import MESSAGE_COLUMNS
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
 from tickwise.streaming import jobs, sinks
-from tickwise.streaming.changelog import BATCH_COLUMN, latest_per_key
+from tickwise.streaming.changelog import latest_per_key
 from tickwise.streaming.sources import landed_stream
 
 CATCH_UP = {"availableNow": True}
