@@ -9,12 +9,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tickwise session relies on: UTC wall clock (bar times are
-# zone-less UTC text) and adaptive execution for runtime re-planning.
+# zone-less UTC text), adaptive execution (partition coalescing, skew-join
+# splitting) and a state store that keeps streaming state off the JVM heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
