@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,42 @@ def write_window_text(lines: DataFrame, path: str) -> None:
     re-writing an updated window leaves the others alone.
     """
     folder = F.date_format("window_end", FOLDER_TIME).alias("window_end")
+    # An explicit count: adaptive execution would otherwise merge the small
+    # shuffle into one task, which then creates every folder in turn.
+    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (lines.select(folder, "line")
-     .repartition("window_end")
+     .repartition(writers, "window_end")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_end")
      .text(path))
 
 
+@contextmanager
+def listing_parallelism(spark: SparkSession, tasks: int):
+    """Temporarily list folders with at most ``tasks`` tasks.
+
+    Spark lists a folder with many subfolders in a job of one task per
+    subfolder (up to 10,000); for thousands of small window folders, a few
+    tasks listing many folders each are far quicker.  Listing happens when
+    the reader resolves the path, so the setting is restored right after.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(tasks))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def read_window_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines written by :func:`write_window_text`, with their window end."""
-    raw = spark.read.schema("value string, window_end string").text(path)
+    with listing_parallelism(spark, spark.sparkContext.defaultParallelism):
+        raw = spark.read.schema("value string, window_end string").text(path)
     return raw.select(F.to_timestamp("window_end", FOLDER_TIME).alias("window_end"),
                       F.col("value").alias("line"))
 
