@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.asof import asof_lookup
+from tickwise.operators.scan import prefix_max
 
 
 def enrich_ticks(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -65,22 +66,25 @@ def stale_symbols(ticks: DataFrame, symbols: DataFrame, as_of: dt.datetime, quie
             .select("symbol", "last_ts", minutes.alias("minutes_quiet")))
 
 
-def coverage_intervals(watchlists: DataFrame) -> DataFrame:
+def coverage_intervals(watchlists: DataFrame, block: str = "day") -> DataFrame:
     """Per symbol, the disjoint spans covered by at least one watchlist entry.
 
     An entry covers ``[added_at, removed_at)``; a NULL ``removed_at`` is open.
-    Overlapping or touching entries merge, so a tick matches at most one span.
+    In ``added_at`` order an entry opens a new span when it starts after every
+    earlier entry has ended; otherwise it extends the current span.  Both steps
+    are blocked prefix scans, so a symbol on many lists needs no single task.
     """
     far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp")
     entries = (watchlists.select("symbol", "added_at", F.coalesce("removed_at", far).alias("until"))
-               .where(F.col("added_at") < F.col("until")))
-    order = Window.partitionBy("symbol").orderBy("added_at", "until")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    staged = (entries.withColumn("_reach", F.max("until").over(earlier))
-              .withColumn("_new", F.coalesce(F.col("added_at") > F.col("_reach"), F.lit(True)).cast("int"))
-              .withColumn("_span", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    return staged.groupBy("symbol", "_span").agg(F.min("added_at").alias("start"),
-                                                  F.max("until").alias("until")).drop("_span")
+               .where(F.col("added_at") < F.col("until"))
+               .withColumn("_from", F.unix_micros("added_at")).withColumn("_to", F.unix_micros("until")))
+    order, blocks = F.col("_from"), F.date_trunc(block, "added_at")
+    reach = prefix_max(entries, "_to", order, blocks, keys=["symbol"], name="_reach")
+    opens = reach.withColumn("_open", F.when(F.col("_reach").isNull() | (F.col("_from") > F.col("_reach")),
+                                             F.col("_from")))
+    spans = prefix_max(opens, "_open", order, blocks, keys=["symbol"], name="_prior_open")
+    return (spans.groupBy("symbol", F.coalesce("_open", "_prior_open").alias("_span"))
+            .agg(F.min("added_at").alias("start"), F.max("until").alias("until")).drop("_span"))
 
 
 def watchlist_filter(ticks: DataFrame, watchlists: DataFrame, bucket: str = "day") -> DataFrame:
