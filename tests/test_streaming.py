@@ -170,3 +170,52 @@ def test_streaming_record_holder(spark, scratch_dir):
     assert lines == ["Most Profitable stock: null", "Most Profitable stock: BTC", "Most Profitable stock: BTC",
                      "Most Profitable stock: BTC", "Most Profitable stock: BTC", "Most Profitable stock: BTC",
                      "Most Profitable stock: LTC", "Most Profitable stock: LTC"]
+
+
+def _golden_file(spark, folder, name, ticks, mtime):
+    rows = []
+    for i, (sym, t, o, c, v) in enumerate(ticks):
+        text = ('{"symbol":"%s","timestamp":"2024-01-01 %s","priceData":{"open":%s,"close":%s,"volume":%s}}'
+                % (sym, t, o, c, v))
+        rows.append((None, text.encode(), "t", 0, mtime * 100 + i))
+    frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    frame = frame.select("*", F.lit("2024-01-01 03:00:00").cast("timestamp").alias("timestamp"),
+                         F.lit(1).alias("timestampType"))
+    out = os.path.join(folder, "staging", name)
+    frame.coalesce(1).write.parquet(out)
+    part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+    target = os.path.join(folder, "log", f"{name}.parquet")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.link(os.path.join(out, part), target)
+    os.utime(target, (1_700_000_000 + mtime, 1_700_000_000 + mtime))
+
+
+def test_leaders_restart_with_late_tick(spark, scratch_dir):
+    from tickwise.streaming.records import run_record_holder_once
+
+    # The golden ticks, made up for the test; then, after a restart, a late
+    # tick for an already closed window and a far-future sentinel.
+    golden = [("BTC", "00:00:00", 100, 98, 10), ("ETH", "00:01:00", 50, 49, -30),
+              ("BTC", "00:04:59", 98, 98, -10), ("BTC", "00:05:00", 98, 106, 5),
+              ("ETH", "00:09:59", 49, 52, 5), ("ETH", "00:10:00", 52, 55, 20),
+              ("LTC", "00:12:00", 20, 23, -20), ("XRP", "00:30:00", 1, 9, 35),
+              ("LTC", "00:41:00", 23, 33, -36)]
+    _golden_file(spark, scratch_dir, "first", golden, 1)
+    work = os.path.join(scratch_dir, "job")
+    log = os.path.join(scratch_dir, "log")
+    first = run_record_holder_once(landed_stream(spark, log), work, "profit")
+    assert spark.read.parquet(first.paths["leaders"]).count() == 6
+    _golden_file(spark, scratch_dir, "second", [("BTC", "00:02:00", 1, 999, 1), ("ZZZ", "02:00:00", 1, 1, 0)], 2)
+    second = run_record_holder_once(landed_stream(spark, log), work, "profit")
+    got = [(r.window_end.minute, r.symbol, r.score)
+           for r in spark.read.parquet(second.paths["leaders"]).orderBy("window_end").collect()]
+    assert got == [(5, "BTC", -1.0), (10, "BTC", 2.0), (15, "BTC", 8.0), (20, "ETH", 3.0),
+                   (35, "XRP", 8.0), (40, "XRP", 8.0), (45, "LTC", 10.0), (50, "LTC", 10.0)]
+    dropped = sum(op.numRowsDroppedByWatermark for p in second.queries[0].recentProgress
+                  for op in (p.stateOperators or []))
+    # The late tick belongs to two sliding windows, both already closed.
+    assert dropped == 2
+    records = [(r.window_end.minute, r.symbol, r.score)
+               for r in spark.read.parquet(second.paths["records"]).orderBy("window_end").collect()]
+    assert records == [(5, None, 0.0), (10, "BTC", 2.0), (15, "BTC", 8.0), (20, "BTC", 8.0),
+                       (35, "BTC", 8.0), (40, "BTC", 8.0), (45, "LTC", 10.0), (50, "LTC", 10.0)]
