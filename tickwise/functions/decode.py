@@ -117,19 +117,19 @@ def _staged_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
     parsed_rows = messages.select(*keep, text.alias("_text")).withColumn("_v", parsed(F.col("_text")))
     v = F.col("_v")
     top = F.try_variant_get(v, "$", "map<string,variant>")
-    prices = F.try_variant_get(v, "$.priceData", "map<string,string>")
+    # NULL unless priceData is a JSON object.
+    prices = F.try_variant_get(v, "$.priceData", "map<string,variant>")
     return parsed_rows.select(
         *keep,
         is_single_object(F.col("_text"), v).alias("_one"),
         top.alias("_top"),
-        F.schema_of_variant(F.try_variant_get(v, "$.priceData", "variant")).alias("_prices_kind"),
         prices.alias("_prices"),
         F.try_variant_get(v, "$.timestamp", "variant").alias("_tsv"),
     ).select(
-        *keep, "_one", "_prices_kind",
+        *keep, "_one", F.col("_prices").isNotNull().alias("_has_prices"),
         F.map_keys("_top").alias("_top_keys"),
         F.map_keys("_prices").alias("_price_keys"),
-        *[F.col("_prices")[m].alias(f"_{m}") for m in MEASURES],
+        *[F.try_variant_get(F.col("_prices")[m], "$", "string").alias(f"_{m}") for m in MEASURES],
         F.try_variant_get(F.col("_top")["symbol"], "$", "string").alias("_symbol"),
         F.when(F.col("_tsv").isNull(), F.lit("absent"))
         .otherwise(F.schema_of_variant("_tsv")).alias("_ts_type"),
@@ -163,7 +163,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None, on_error
         F.when(~F.col("_one"), F.lit("malformed_json"))
         .when(_has_unknown(F.col("_top_keys"), TOP_LEVEL_FIELDS) | _has_unknown(F.col("_price_keys"), PRICE_FIELDS),
               F.lit("unknown_field"))
-        .when(F.coalesce(~F.col("_prices_kind").startswith("OBJECT"), F.lit(True)), F.lit("missing_prices"))
+        .when(~F.col("_has_prices"), F.lit("missing_prices"))
         .when(~numbers_ok, F.lit("bad_number"))
         .when((integer | text) & F.col("_ts").isNull(), F.lit("bad_timestamp"))
         .when(~(integer | text | ts_type.isin("absent", "VOID")), F.lit("bad_timestamp"))
