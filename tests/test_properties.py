@@ -39,7 +39,8 @@ def frame(spark, rows):
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.collect())
+    rows = [tuple(r) for r in df.collect()]
+    return sorted(rows, key=lambda row: tuple((value is None, str(value)) for value in row))
 
 
 @SETTINGS
