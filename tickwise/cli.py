@@ -41,10 +41,11 @@ def run_analysis(spark: SparkSession, broker: str, topics: str, number: str, lan
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="tickwise", description=__doc__.splitlines()[0])
-    parser.add_argument("broker")
-    parser.add_argument("topics")
-    parser.add_argument("number")
+    parser = argparse.ArgumentParser(
+        prog="tickwise", description="Start the moving-average (1), profit (2) or volume (3) streaming job.")
+    parser.add_argument("broker", help="Kafka bootstrap servers (any non-blank text with --landed)")
+    parser.add_argument("topics", help="comma-separated topic list; repeats count once, names are not trimmed")
+    parser.add_argument("number", help="analysis number: 1, 2 or 3")
     parser.add_argument("--landed", help="read a landed Parquet message log instead of Kafka")
     parser.add_argument("--work-dir", help="output folder (default: below spark.checkpoint.dir)")
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.plans.feed import EXAMPLE_TOPICS
 from tickwise.schemas import MESSAGE_COLUMNS
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
@@ -19,7 +20,6 @@ from tickwise.streaming.sources import landed_stream
 
 CATCH_UP = {"availableNow": True}
 ALL_TOPICS = "bars.crypto,bars.equity,bars.fx"
-EXAMPLE_TOPICS = "bars.fx,bars.crypto,bars.fx"
 
 
 def _messages(spark: SparkSession, data_dir: str, topics: str | None = None) -> DataFrame:
