@@ -63,6 +63,9 @@ def test_volume_job_restart_adds_nothing(spark, split_log, scratch_dir):
     assert_same_rows(after, before)
     text = spark.read.text(first.paths["text"])
     assert text.where(~F.col("value").rlike(r"^\(.*,volume=.*\)$")).count() == 0
+    lines = spark.read.parquet(again.paths["announcements"])
+    assert lines.count() > 0
+    assert lines.where(~F.col("line").startswith("Stock that can be purchased : ")).count() == 0
 
 
 def test_landing_is_exactly_once(spark, split_log, scratch_dir):
