@@ -65,26 +65,38 @@ def upsert_window_scores(stored: DataFrame, changes: DataFrame, value: str = "ne
     return kept.unionByName(updates)
 
 
-def trading_sessions(ticks: DataFrame, gap_seconds: int = 300, block: str = "hour") -> DataFrame:
-    """Sessions of activity per symbol, split where ticks are more than ``gap`` apart.
+def session_ticks(ticks: DataFrame, gap_seconds: int = 300, block: str = "hour") -> DataFrame:
+    """Ticks with non-NULL symbol and time, each tagged with ``session_start``.
 
-    The previous tick time (strictly earlier) comes from a blocked prefix scan;
-    a tick opens a session when that gap is too long, and every tick belongs
-    to the latest session opened at or before it, found by a second scan.
+    A tick opens a session when the previous tick time of its symbol
+    (strictly earlier, from a blocked prefix scan) is more than ``gap`` before
+    it; every tick belongs to the latest session opened at or before it,
+    found by a second scan.  Equal times never split a session.
     """
     rows = (ticks.where(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
-            .select("symbol", "ts", "volume", F.unix_micros("ts").alias("ts_us"),
-                    F.date_trunc(block, "ts").alias("_block")))
-    with_prev = prefix_max(rows, "ts_us", F.col("ts_us"), F.col("_block"), keys=["symbol"], name="prev_us")
-    opens = F.col("prev_us").isNull() | (F.col("ts_us") - F.col("prev_us") > gap_seconds * MICROS)
-    flagged = with_prev.withColumn("_open_us", F.when(opens, F.col("ts_us")))
-    with_start = prefix_max(flagged, "_open_us", F.col("ts_us"), F.col("_block"), keys=["symbol"],
-                            name="prior_open")
-    session = F.coalesce("_open_us", "prior_open")
-    return (with_start.groupBy("symbol", session.alias("_session"))
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("ticks"), F.sum(F.abs("volume")).alias("total_volume"))
-            .drop("_session"))
+            .withColumn("_ts_us", F.unix_micros("ts")).withColumn("_block", F.date_trunc(block, "ts")))
+    with_prev = prefix_max(rows, "_ts_us", F.col("_ts_us"), F.col("_block"), keys=["symbol"], name="_prev_us")
+    opens = F.col("_prev_us").isNull() | (F.col("_ts_us") - F.col("_prev_us") > gap_seconds * MICROS)
+    flagged = with_prev.withColumn("_open_us", F.when(opens, F.col("_ts_us")))
+    with_start = prefix_max(flagged, "_open_us", F.col("_ts_us"), F.col("_block"), keys=["symbol"],
+                            name="_prior_open")
+    start = F.timestamp_micros(F.coalesce("_open_us", "_prior_open")).alias("session_start")
+    return with_start.select(*ticks.columns, start)
+
+
+def trading_sessions(ticks: DataFrame, gap_seconds: int = 300, block: str = "hour") -> DataFrame:
+    """Sessions of activity per symbol, split where ticks are more than ``gap`` apart."""
+    tagged = session_ticks(ticks.select("symbol", "ts", "volume"), gap_seconds, block)
+    return tagged.groupBy("symbol", "session_start").agg(
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("ticks"),
+        F.sum(F.abs("volume")).alias("total_volume"))
+
+
+def session_profit(ticks: DataFrame, gap_seconds: int = 300, block: str = "hour") -> DataFrame:
+    """Profit (mean close minus mean open) per symbol and trading session."""
+    tagged = session_ticks(ticks.select("symbol", "ts", "open", "close"), gap_seconds, block)
+    return tagged.groupBy("symbol", "session_start").agg(
+        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("ticks"), profit().alias("profit"))
 
 
 def gap_report(ticks: DataFrame, max_gap_seconds: int = 60, block: str = "hour") -> DataFrame:

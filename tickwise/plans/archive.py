@@ -87,6 +87,10 @@ def trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.trading_sessions(read_ticks(spark, data_dir))
 
 
+def session_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.session_profit(read_ticks(spark, data_dir))
+
+
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.gap_report(read_ticks(spark, data_dir))
 

@@ -61,6 +61,7 @@ def catalog() -> dict[str, Query]:
         "late_tick_report": archive.late_tick_report,
         "late_window_corrections": archive.late_window_corrections,
         "trading_sessions": archive.trading_sessions,
+        "session_profit": archive.session_profit,
         "gap_report": archive.gap_report,
         "arrival_delay_quantiles": archive.arrival_delay_quantiles,
         "approx_profit_quantiles": archive.approx_profit_quantiles,
