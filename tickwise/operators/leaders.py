@@ -22,36 +22,48 @@ VOLUME_LABEL = "Stock that can be purchased : "
 LEADER_COLUMNS = ["window_start", "window_end", "symbol", "score"]
 
 
-def top_symbol(scores: DataFrame, score_col: str) -> DataFrame:
-    """The row with the greatest score of each window.
+def top_symbol(scores: DataFrame, score_col: str, keys: list[str] | None = None) -> DataFrame:
+    """The row with the greatest score of each window (per ``keys``, if given).
 
     NULL and NaN scores are dropped first (NaN would otherwise compare greater
     than every number).  Among equal scores a NULL symbol comes first, then the
     smallest symbol by code point.  Windows left without rows are absent.
     """
+    keys = keys or []
     valid = scores.where(F.col(score_col).isNotNull() & ~F.isnan(score_col))
     best = F.min_by(
         F.struct(F.col("symbol"), F.col(score_col).alias("score")),
         F.struct((-F.col(score_col)).alias("neg"), F.col("symbol")),
     ).alias("best")
-    return (valid.groupBy("window_start", "window_end").agg(best)
-            .select("window_start", "window_end", "best.symbol", "best.score"))
+    return (valid.groupBy(*keys, "window_start", "window_end").agg(best)
+            .select(*keys, "window_start", "window_end", "best.symbol", "best.score"))
 
 
-def _record_scan(leaders: DataFrame, block_unit: str = "day") -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Left join on ``cols`` where NULL matches NULL (a NULL key is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, "left").drop(*[f"__r_{c}" for c in cols])
+
+
+def _record_scan(leaders: DataFrame, block_unit: str = "day", keys: list[str] | None = None) -> DataFrame:
     """Leader rows with ``previous``, ``sets``, the record ``symbol`` and ``score``."""
+    keys = keys or []
     block = F.date_trunc(block_unit, F.col("window_end"))
-    rows = leaders.select(*LEADER_COLUMNS).withColumn("block", block)
-    in_block = Window.partitionBy("block").orderBy("window_end")
+    rows = leaders.select(*keys, *LEADER_COLUMNS).withColumn("block", block)
+    in_block = Window.partitionBy(*keys, "block").orderBy("window_end")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     # Level 1: greatest score of every earlier block (one row per block).
-    block_max = rows.groupBy("block").agg(F.max("score").alias("block_max"))
-    across = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry_max = block_max.select("block", F.max("block_max").over(across).alias("carry_max"))
+    block_max = rows.groupBy(*keys, "block").agg(F.max("score").alias("block_max"))
+    across = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry_max = block_max.select(*keys, "block", F.max("block_max").over(across).alias("carry_max"))
 
-    rows = (rows.join(carry_max, "block", "left")
+    rows = (_join_null_safe(rows, carry_max, [*keys, "block"])
             .withColumn("local_max", F.max("score").over(earlier))
             .withColumn("previous", F.greatest(F.lit(0.0), F.coalesce("carry_max", F.lit(0.0)),
                                                F.coalesce("local_max", F.lit(0.0))))
@@ -61,25 +73,26 @@ def _record_scan(leaders: DataFrame, block_unit: str = "day") -> DataFrame:
     setter = F.when(F.col("sets") & F.col("symbol").isNotNull(), F.col("symbol"))
     rows = rows.withColumn("local_symbol", F.last(setter, ignorenulls=True).over(so_far))
     block_symbol = (rows.where(F.col("sets") & F.col("symbol").isNotNull())
-                    .groupBy("block").agg(F.max_by("symbol", "window_end").alias("block_symbol")))
-    all_blocks = block_max.select("block").join(block_symbol, "block", "left")
+                    .groupBy(*keys, "block").agg(F.max_by("symbol", "window_end").alias("block_symbol")))
+    all_blocks = _join_null_safe(block_max.select(*keys, "block"), block_symbol, [*keys, "block"])
     carry_symbol = all_blocks.select(
-        "block", F.last("block_symbol", ignorenulls=True).over(across).alias("carry_symbol"))
-    return (rows.join(carry_symbol, "block", "left")
-            .select("window_start", "window_end",
+        *keys, "block", F.last("block_symbol", ignorenulls=True).over(across).alias("carry_symbol"))
+    return (_join_null_safe(rows, carry_symbol, [*keys, "block"])
+            .select(*keys, "window_start", "window_end",
                     F.coalesce("local_symbol", "carry_symbol").alias("symbol"),
                     F.greatest("score", "previous").alias("score"),
                     "sets"))
 
 
-def running_record(leaders: DataFrame, block_unit: str = "day") -> DataFrame:
+def running_record(leaders: DataFrame, block_unit: str = "day", keys: list[str] | None = None) -> DataFrame:
     """After each leader row in ``window_end`` order, the record holder so far.
 
     ``score`` is the greatest of 0 and all scores up to and including the row;
     ``symbol`` is the symbol of the latest row that set a record (strictly
     greater than all before it and than 0) and had a symbol, NULL before any.
+    With ``keys``, one independent record per key value (NULL is a value).
     """
-    return _record_scan(leaders, block_unit).drop("sets")
+    return _record_scan(leaders, block_unit, keys).drop("sets")
 
 
 def record_changes(leaders: DataFrame, block_unit: str = "day") -> DataFrame:

@@ -35,6 +35,16 @@ def unknown_symbol_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_symbol_ticks(read_ticks(spark, data_dir), read_symbols(spark, data_dir))
 
 
+def record_profit_by_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The never-reset profit record kept separately inside each asset class."""
+    from tickwise.operators import leaders
+
+    scores = window_profit(spark, data_dir).join(read_symbols(spark, data_dir).select("symbol", "asset_class"),
+                                                 "symbol")
+    top = leaders.top_symbol(scores, "profit", keys=["asset_class"])
+    return leaders.running_record(top, keys=["asset_class"])
+
+
 def enrich_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference.enrich_ticks(read_ticks(spark, data_dir), read_symbols(spark, data_dir))
 

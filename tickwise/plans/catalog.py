@@ -49,6 +49,7 @@ def catalog() -> dict[str, Query]:
         "symbol_variants": archive.symbol_variants,
         "unknown_symbol_ticks": archive.unknown_symbol_ticks,
         "enrich_ticks": archive.enrich_ticks,
+        "record_profit_by_asset_class": archive.record_profit_by_asset_class,
         "asset_class_hourly_volume": archive.asset_class_hourly_volume,
         "volume_rollup": archive.volume_rollup,
         "stale_symbols": archive.stale_symbols,
