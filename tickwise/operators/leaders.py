@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Announcement labels, exactly as the original jobs print them (spacing included).
+# Announcement labels, printed exactly as written here (spacing included).
 PROFIT_LABEL = "Most Profitable stock: "
 VOLUME_LABEL = "Stock that can be purchased : "
 
