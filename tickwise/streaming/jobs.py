@@ -1,7 +1,7 @@
 """The streaming jobs.
 
 Moving average, profit and volume (``start_analysis``) window ticks by the
-time their message arrived (broker time), not by bar time.  Arrival order is not
+time their message arrived (the record timestamp), not by bar time.  Arrival order is not
 monotone (producer clocks, retries), so instead of letting a watermark drop
 rows, every micro-batch appends mergeable partial aggregates (sums and counts
 per window and symbol) to a table; a window's value is the merge of its
