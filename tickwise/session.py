@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,28 +36,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, landed tables and lineage cuts go below it, so a
     lost executor or a restarted job finds them again.  When the setting is
-    absent and Spark runs in local mode (tests, a laptop), a fresh folder is
-    made and recorded in the session; on a cluster the setting is required.
+    absent and Spark runs in local mode (tests, a laptop), a fresh folder
+    serves for the rest of the session; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tickwise-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    """A new, unused folder name below the checkpoint root for one run of a job.
+
+    Spark's writers create the folder on the file system the path belongs to.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
