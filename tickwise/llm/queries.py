@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, licenses, packing, quality, secrets, sharding, token_files, toxicity
+from tickwise.llm import (decontaminate, licenses, near_duplicates as near, packing, quality, secrets, sharding,
+                          token_files, toxicity)
 from tickwise.llm.text import plain_words, whole
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.sources.tables import read_table
@@ -112,3 +113,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = toxicity.learn_lexicon(docs.where(~held_out).join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-equal documents that each document belongs to, and whether it stays."""
+    return near.near_duplicates(_texts(spark, data_dir)).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
