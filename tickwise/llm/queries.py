@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontaminate, licenses, near_duplicates as near, packing, quality, secrets, sharding,
-                          token_files, toxicity)
+from tickwise.llm import (decontaminate, licenses, near_duplicates as near, packing, quality, repeats, secrets,
+                          sharding, token_files, toxicity)
 from tickwise.llm.text import plain_words, whole
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.sources.tables import read_table
@@ -119,3 +119,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-equal documents that each document belongs to, and whether it stays."""
     return near.near_duplicates(_texts(spark, data_dir)).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document inside 400-byte strings that occur again anywhere, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return repeats.cut_repeats(_texts(spark, data_dir)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
