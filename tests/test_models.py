@@ -33,7 +33,7 @@ def test_direction_model_outputs_probabilities(spark):
     row = scored.agg(F.min("p_up"), F.max("p_up"), F.count(F.lit(1)),
                      F.min("ts")).first()
     assert 0.0 <= row[0] <= row[1] <= 1.0 and row[2] > 0
-    assert row[3] >= archive.FORECAST_START
+    assert row[3] >= archive.FORECAST_START.replace(tzinfo=None)
 
 
 def test_clusters_cover_listed_symbols(spark):

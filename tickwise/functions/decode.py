@@ -41,21 +41,25 @@ def message_text(value: str | Column = "value") -> Column:
 
 
 def parsed(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The only JSON value in ``text``; NULL if there is none or more than one.
+
+    The parser stops after a complete value, so the text is parsed as the
+    content of an array: anything after the value then is an error or a
+    second element.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(array, "$[1]", "variant").isNull(), F.try_variant_get(array, "$[0]", "variant"))
 
 
 def is_single_object(text: Column, variant: Column) -> Column:
     """True when ``text`` is exactly one JSON object.
 
-    The parser stops after the first complete value, so trailing text is
-    checked separately: the text must end with ``}``, and where two objects
-    could follow each other the text wrapped in brackets must be an array of
-    exactly one element.
+    ``variant`` comes from :func:`parsed`.  A text that closes the array around
+    it (``{...}] ...``) must also parse as the value of an object.
     """
     shape = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    adjacent = text.rlike(r"\}\s*\{")
-    one = F.when(adjacent, F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).otherwise(True)
-    return variant.isNotNull() & shape & F.coalesce(one, F.lit(False))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return variant.isNotNull() & shape & F.when(text.rlike(r"\}\s*\]"), inside).otherwise(True)
 
 
 def _keys(variant: Column, path: str) -> Column:
@@ -100,10 +104,15 @@ def parse_time_text(text: Column) -> Column:
     return F.when(text.rlike(TIME_TEXT), F.try_to_timestamp(text, F.lit(TIME_LAYOUT)))
 
 
+def parse_millis(millis: Column) -> Column:
+    """Epoch milliseconds as a time between the years 1 and 9999; else NULL."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
+
+
 def timestamp_value(variant: Column, kind: Column) -> Column:
     text = timestamp_text(variant)
     millis = F.try_variant_get(variant, "$.timestamp", "bigint")
-    return (F.when(kind == "integer", F.timestamp_millis(millis))
+    return (F.when(kind == "integer", parse_millis(millis))
             .when(kind == "text", parse_time_text(text)))
 
 
@@ -154,7 +163,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None, on_error
     ts_type = F.col("_ts_type")
     integer = ts_type.isin(*INTEGER_TYPES)
     text = ts_type == "STRING"
-    ts_value = (F.when(integer, F.timestamp_millis("_ts_millis"))
+    ts_value = (F.when(integer, parse_millis(F.col("_ts_millis")))
                 .when(text, parse_time_text(F.col("_ts_text"))))
     numbers_ok = F.lit(True)
     for m in MEASURES:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.series import valid_close
-from tickwise.session import checkpoint_root
+from tickwise.session import checkpoint_root, materialize
 
 
 def minute_log_returns(bars: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def return_correlation(bars: DataFrame, min_minutes: int = 30) -> DataFrame:
             .select("symbol_a", "symbol_b", "n", "corr"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """``(node, component)`` where component is the smallest node reachable.
 
     Minimum-label propagation: every round each node takes the smallest label
@@ -58,7 +60,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint
             .distinct())
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     held = None
-    for round_no in range(1, max_iterations + 1):
+    for round_no in count(1):
         offered = (both.join(labels, both["src"] == labels["node"])
                    .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
         updated = (labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
@@ -82,7 +84,8 @@ def correlated_groups(correlations: DataFrame, threshold: float = 0.8) -> DataFr
     """Symbols linked by chains of |corr| >= threshold, with group id and size."""
     links = (correlations.where(F.abs("corr") >= threshold)
              .select(F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst")))
-    components = connected_components(links)
+    # The links are few; stored once, no round computes the correlations again.
+    components = connected_components(materialize(links, "symbol-links"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (components.join(sizes, "component")
             .select(F.col("node").alias("symbol"), F.col("component").alias("group_id"), "group_size"))

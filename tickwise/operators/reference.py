@@ -74,7 +74,7 @@ def coverage_intervals(watchlists: DataFrame, block: str = "day") -> DataFrame:
     earlier entry has ended; otherwise it extends the current span.  Both steps
     are blocked prefix scans, so a symbol on many lists needs no single task.
     """
-    far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp")
+    far = F.lit(dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)).cast("timestamp")
     entries = (watchlists.select("symbol", "added_at", F.coalesce("removed_at", far).alias("until"))
                .where(F.col("added_at") < F.col("until"))
                .withColumn("_from", F.unix_micros("added_at")).withColumn("_to", F.unix_micros("until")))

@@ -11,12 +11,12 @@ from tickwise.plans.windowed import window_profit
 from tickwise.sources.tables import read_symbols, read_ticks, read_watchlists
 
 # The span the archive covers; bars outside it are flagged by validation.
-SPAN_START = dt.datetime(2026, 2, 2)
-SPAN_END = dt.datetime(2026, 3, 4)
+SPAN_START = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+SPAN_END = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
 # Reporting time of the staleness and watchlist reports: the end of the span.
 AS_OF = SPAN_END
 # Arrival cut-off of the late-data correction report.
-CORRECTION_CUTOFF = dt.datetime(2026, 2, 17)
+CORRECTION_CUTOFF = dt.datetime(2026, 2, 17, tzinfo=dt.timezone.utc)
 
 
 def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def correlated_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Training windows end here; the last week of the span is forecast.
-FORECAST_START = dt.datetime(2026, 2, 24)
+FORECAST_START = dt.datetime(2026, 2, 24, tzinfo=dt.timezone.utc)
 
 
 def symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

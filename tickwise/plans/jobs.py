@@ -28,7 +28,7 @@ def _messages(spark: SparkSession, data_dir: str, topics: str | None = None) ->
 
 def _run_analysis(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
     run = jobs.start_analysis(_messages(spark, data_dir), number, new_work_dir(spark, f"analysis{number}"),
-                              trigger=CATCH_UP, announce=False)
+                              trigger=CATCH_UP)
     run.await_all()
     return jobs.read_scores(spark, run.paths["partials"], jobs.ANALYSES[number])
 

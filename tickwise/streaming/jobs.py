@@ -20,7 +20,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -140,7 +140,7 @@ def read_partials(spark: SparkSession, path: str, days: list | None = None) -> D
 
 
 def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict[str, str],
-                            length: str, announce: bool, preview_rows: int = 0):
+                            length: str, preview_rows: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, bad = split_decoded(batch)
@@ -165,9 +165,12 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
                 sinks.preview(scores.orderBy("window_start", "symbol"), preview_rows)
             if analysis.label is not None:
                 top = leaders.top_symbol(scores, analysis.measure)
+                # A window whose last valid score is gone loses the leader stored earlier.
+                ends = ["window_start", "window_end"]
+                emptied = scores.select(ends).distinct().join(top, ends, "left_anti")
+                top = top.unionByName(emptied, allowMissingColumns=True)
                 changelog.write_batch(top, paths["leaders"], batch_id)
-                if announce:
-                    _announce(spark, analysis, paths, scores, batch_id)
+                _announce(spark, analysis, paths, scores, batch_id)
             scores.unpersist()
         touched.unpersist()
         partials.unpersist()
@@ -177,38 +180,39 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
 
 def _announce(spark: SparkSession, analysis: Analysis, paths: dict[str, str], scores: DataFrame,
               batch_id: int) -> None:
-    """Refresh the record holder from the touched windows on, and print the newest line."""
-    current = changelog.latest_per_key(spark.read.parquet(paths["leaders"]), ["window_start"])
+    """Refresh the record holder from the touched windows on; write and print each window's line."""
+    current = changelog.latest_per_key(spark.read.parquet(paths["leaders"]), ["window_start"]).where(
+        F.col("score").isNotNull())
     records = leaders.running_record(current)
     first_touched = scores.agg(F.min("window_end").alias("from_end"))
     lines = (leaders.announce(records, analysis.label)
              .join(first_touched, F.col("window_end") >= F.col("from_end"))
              .drop("from_end"))
     changelog.write_batch(lines, paths["announcements"], batch_id)
-    newest = (spark.read.parquet(f"{paths['announcements']}/{changelog.BATCH_COLUMN}={batch_id}")
-              .orderBy(F.col("window_end").desc()).select("line").limit(1).collect())
-    for row in newest:
+    written = spark.read.parquet(f"{paths['announcements']}/{changelog.BATCH_COLUMN}={batch_id}")
+    sinks.write_lines(written, f"{paths['lines']}/{changelog.BATCH_COLUMN}={batch_id}")
+    for row in written.orderBy("window_end").select("line").toLocalIterator():
         print(row.line, file=sys.stdout, flush=True)
 
 
 def start_analysis(messages: DataFrame, analysis: Analysis | int, work_dir: str,
                    trigger: dict | None = None, length: str = WINDOW_LENGTH,
-                   preview_rows: int = 0, announce: bool = True) -> JobRun:
+                   preview_rows: int = 10) -> JobRun:
     """Start the moving-average (1), profit (2) or volume (3) job on a message stream.
 
     Outputs under ``work_dir``: ``partials`` (mergeable aggregates),
     ``text`` (one folder per window), ``quarantine`` (undecodable messages),
-    and for profit and volume ``leaders`` and ``announcements``.  With
-    ``preview_rows`` the first raw messages and window results of every
+    and for profit and volume ``leaders``, ``announcements`` and their text
+    ``lines``.  Unless ``preview_rows`` is 0, the first raw messages and window results of every
     micro-batch are shown on the console.
     """
     spark = messages.sparkSession
     if isinstance(analysis, int):
         analysis = ANALYSES[analysis]
-    names = ["partials", "text", "quarantine", "leaders", "announcements", "checkpoint", "preview"]
+    names = ["partials", "text", "quarantine", "leaders", "announcements", "lines", "checkpoint", "preview"]
     paths = {name: f"{work_dir}/{name}" for name in names}
     writer = (messages.writeStream
-              .foreachBatch(_process_analysis_batch(spark, analysis, paths, length, announce, preview_rows))
+              .foreachBatch(_process_analysis_batch(spark, analysis, paths, length, preview_rows))
               .option("checkpointLocation", f"{paths['checkpoint']}/analysis"))
     queries = [_trigger(writer, trigger).queryName(f"{analysis.name}-{work_dir.rsplit('/', 1)[-1]}").start()]
     if preview_rows:
@@ -342,7 +346,7 @@ def read_latest_prices(spark: SparkSession, path: str) -> DataFrame:
 
 def start_preview(messages: DataFrame, work_dir: str, trigger: dict | None = None, rows: int = 10,
                   length: str = WINDOW_LENGTH) -> JobRun:
-    """Show the first raw messages and the first window results of every micro-batch.
+    """Show the first raw messages of every micro-batch and the first results of each of its windows.
 
     The shown rows are also kept per batch under ``work_dir/preview`` with a
     ``kind`` column (``message`` or ``result``).
@@ -356,14 +360,17 @@ def start_preview(messages: DataFrame, work_dir: str, trigger: dict | None = Non
         good, _ = split_decoded(batch)
         results = (good.groupBy(window_column("arrival_ts", length, SLIDE), "symbol")
                    .agg(F.avg("close").alias("avg_close")).transform(flatten_window)
-                   .orderBy("window_start", "symbol").limit(rows)
+                   .withColumn("place", F.row_number().over(Window.partitionBy("window_start").orderBy("symbol")))
+                   .where(F.col("place") <= rows)
                    .select(F.lit("result").alias("kind"),
                            F.concat_ws(",", F.col("window_end").cast("string"),
                                        F.coalesce("symbol", F.lit("null")),
                                        F.col("avg_close").cast("string")).alias("text")))
         shown = raw.unionByName(results)
         changelog.write_batch(shown, paths["preview"], batch_id)
-        sinks.preview(spark.read.parquet(f"{paths['preview']}/{changelog.BATCH_COLUMN}={batch_id}"), 2 * rows)
+        stored = spark.read.parquet(f"{paths['preview']}/{changelog.BATCH_COLUMN}={batch_id}")
+        for row in stored.orderBy("kind", "text").toLocalIterator():
+            print(row.kind, row.text, file=sys.stdout, flush=True)
         batch.unpersist()
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", paths["checkpoint"])

@@ -24,7 +24,6 @@ def kafka_options(bootstrap_servers: str, topics: str, starting_offsets: str = "
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(parse_topics(topics)),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
