@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 END_ID = 2
 # A worker forgets its pieces beyond this count; they are then encoded again.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 SLICE_CHARS = 2_000_000
 
 
@@ -45,20 +47,23 @@ class PieceTokenizer:
     def _ids(self, pieces: list[str]) -> list[bytes]:
         if len(self._known) > KNOWN_PIECES:
             self._known.clear()
-        new = [p for p in pieces if p not in self._known]
-        for p, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[p] = np.array(e.ids, "<u4").tobytes()
-        found = [self._known[p] for p in pieces]
+        known, new = self._known, [p for p in pieces if p not in self._known]
+        # Encodings are large objects: take the ids out of a few at a time.
+        for at in range(0, len(new), 1000):
+            part = new[at:at + 1000]
+            for p, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[p] = array("I", e.ids).tobytes()
+        found = [known[p] for p in pieces]
         for p in new:
             if len(p) > 64:  # long pieces hardly come again
-                self._known.pop(p, None)
+                known.pop(p, None)
         return found
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text ends."""
         split = [self._pieces(t) for t in texts]
         counts = np.array([len(p) for p in split], np.int64)
-        flat = pa.array([p for pieces in split for p in pieces], pa.string()).dictionary_encode()
+        flat = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         firsts = list(dict.fromkeys(p[0] for p in split))
         rest = flat.dictionary.to_pylist()
         # The first piece of a text has no space before it, the others have one.
@@ -69,12 +74,10 @@ class PieceTokenizer:
         codes[ends - counts] = [place[p[0]] for p in split]
         codes = np.insert(codes, ends, len(table) - 1)
 
-        lengths = np.array([len(b) // 4 for b in table], np.int64)
-        source, begins = np.frombuffer(b"".join(table), "<u4"), np.cumsum(lengths) - lengths
-        sizes = lengths[codes]
-        stops = np.cumsum(sizes)
-        ids = source[np.arange(stops[-1]) + np.repeat(begins[codes] - (stops - sizes), sizes)]
-        return ids, stops[ends + np.arange(len(texts))]
+        joined = pa.array(table, pa.large_binary()).take(pa.array(codes))
+        _, offsets, data = joined.buffers()
+        stops = np.frombuffer(offsets, np.int64, len(codes) + 1)[1:] // 4
+        return np.frombuffer(data, "<u4", stops[-1]), stops[ends + np.arange(len(texts))]
 
 
 _loaded: dict[str, PieceTokenizer] = {}
