@@ -11,8 +11,8 @@ still repeat:
    of the whole string, put together from the sums that the grams used.
 3. Strings that still share a bucket repeat; the bytes they cover are removed.
 
-Buckets with very many runs are refined as single strings, counted before and
-after the shuffle, so that no task receives such a bucket whole.
+The strings of a bucket with very many runs are dealt to several tasks by
+their hash, so that no task receives such a bucket whole.
 """
 
 from __future__ import annotations
@@ -164,21 +164,35 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_runs: int = BUC
     usual = (open_runs.where(F.col("n") <= bucket_runs).withColumn("bin", F.pmod("bucket", F.lit(bins)))
              .groupBy("bin").applyInArrow(refine, schema).select("doc_id", "text_hash", F.explode("spans").alias("span")))
 
-    def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The strings of each run, dealt by their hash to ``shares`` tasks."""
         for batch in batches:
-            hashes = [string_hashes(np.frombuffer(r.as_py(), np.uint8), (length,))[0].view(np.int64)
-                      for r in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2),
-                                              pa.array(hashes, pa.list_(pa.int64()))],
-                                             ["doc_id", "text_hash", "at", "hashes"])
-
-    large = (open_runs.where(F.col("n") > bucket_runs).select("doc_id", "text_hash", "at", "run")
-             .mapInArrow(single_strings, "doc_id bigint, text_hash bigint, at bigint, hashes array<bigint>")
-             .select("doc_id", "text_hash", "at", F.posexplode("hashes").alias("k", "h")))
-    again = large.groupBy("h").agg(F.count("*").alias("times")).where("times > 1").select("h")
-    start = F.col("at") + F.col("k")
-    hot = large.join(again, "h").select("doc_id", "text_hash", F.struct(
-        start.alias("start"), (start + length).alias("stop")).alias("span"))
+            rows = []
+            for doc_id, text_hash, bucket, at, run, shares in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = string_hashes(np.frombuffer(run, np.uint8), (length,))[0]
+                share = (hashes >> np.uint64(20)) % np.uint64(shares)
+                for one in np.unique(share):
+                    where = np.flatnonzero(share == one)
+                    rows.append((doc_id, text_hash, bucket, int(one), at + where, hashes[where].view(np.int64)))
+            columns = list(zip(*rows)) or [[]] * 6
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2)],
+                ["doc_id", "text_hash", "bucket", "share", "starts", "hashes"])
+
+    def refine_share(table: pa.Table) -> pa.Table:
+        hashes = [h.values.to_numpy() for h in table.column("hashes")]
+        _, name, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        again = np.split(count[name] > 1, np.cumsum([len(h) for h in hashes])[:-1])
+        spans = [_spans(s.values.to_numpy()[a], length) for s, a in zip(table.column("starts"), again)]
+        return pa.table({"doc_id": table.column("doc_id"), "text_hash": table.column("text_hash"),
+                         "spans": _as_spans(spans)})
+
+    hot = (open_runs.where(F.col("n") > bucket_runs)
+           .select("doc_id", "text_hash", "bucket", "at", "run", F.ceil(F.col("n") / bucket_runs).alias("shares"))
+           .mapInArrow(dealt, "doc_id bigint, text_hash bigint, bucket bigint, share bigint, starts array<bigint>, "
+                              "hashes array<bigint>")
+           .groupBy("bucket", "share").applyInArrow(refine_share, schema)
+           .select("doc_id", "text_hash", F.explode("spans").alias("span")))
 
     merged = F.aggregate(
         F.array_sort(F.collect_list("span")), F.array().cast(f"array<{SPAN}>"),
