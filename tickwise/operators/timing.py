@@ -7,24 +7,25 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.metrics import profit
+from tickwise.operators.metrics import profit, window_profit
 from tickwise.operators.scan import prefix_max
 from tickwise.operators.windows import SLIDE, WINDOW_LENGTH, window_column
 
 MICROS = 1_000_000
 
 
-def late_tick_report(ticks: DataFrame, delay_seconds: int = 60, block: str = "hour") -> DataFrame:
+def late_tick_report(ticks: DataFrame, delay_seconds: int = 60, block: str = "minute") -> DataFrame:
     """Per symbol, ticks that an event-time watermark ``delay`` behind would reject.
 
     Ticks are taken in arrival order; a tick's watermark is the greatest bar
     time among ticks that arrived strictly earlier, minus the delay.  The
-    running maximum is a blocked prefix scan over hours of arrival.
+    running maximum is a blocked prefix scan over minutes of arrival, as one
+    block holds the ticks of all symbols.
     """
     rows = (ticks.where(F.col("ts").isNotNull() & F.col("arrival_ts").isNotNull())
             .select("symbol", F.unix_micros("ts").alias("ts_us"), F.unix_micros("arrival_ts").alias("arr_us"),
-                    F.date_trunc(block, "arrival_ts").alias("_hour")))
-    scanned = prefix_max(rows, "ts_us", F.col("arr_us"), F.col("_hour"))
+                    F.date_trunc(block, "arrival_ts").alias("_block")))
+    scanned = prefix_max(rows, "ts_us", F.col("arr_us"), F.col("_block"))
     watermark = F.col("prior_max") - delay_seconds * MICROS
     late = F.coalesce(F.col("ts_us") < watermark, F.lit(False))
     return scanned.groupBy("symbol").agg(
@@ -56,6 +57,12 @@ def late_window_corrections(ticks: DataFrame, cutoff: dt.datetime, length: str =
             .drop("_early"))
 
 
+def scores_at(ticks: DataFrame, cutoff: dt.datetime, length: str = WINDOW_LENGTH, slide: str = SLIDE) -> DataFrame:
+    """The window profits as they stood at ``cutoff``: closed windows over the ticks that had arrived."""
+    cut = F.lit(cutoff).cast("timestamp")
+    return window_profit(ticks.where(F.col("arrival_ts") < cut), length=length, slide=slide).where(F.col("window_end") <= cut)
+
+
 def upsert_window_scores(stored: DataFrame, changes: DataFrame, value: str = "new_profit",
                          target: str = "profit") -> DataFrame:
     """Stored window scores with ``changes`` applied, keyed by (window_start, symbol)."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import bars, correlation, indicators, models, quality, reference, sketches, timing
 from tickwise.plans.windowed import window_profit
+from tickwise.session import materialize
 from tickwise.sources.tables import read_symbols, read_ticks, read_watchlists
 
 # The span the archive covers; bars outside it are flagged by validation.
@@ -24,7 +25,10 @@ def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_ticks(read_ticks(spark, data_dir), SPAN_START, SPAN_END)
+    """Ticks that break a rule go to a quarantine table, which is returned; the others to a table of valid ticks."""
+    valid, flagged = quality.split_valid(read_ticks(spark, data_dir), SPAN_START, SPAN_END)
+    materialize(valid, "valid-ticks")
+    return materialize(flagged, "quarantined-ticks")
 
 
 def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +94,11 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timing.late_window_corrections(read_ticks(spark, data_dir), CORRECTION_CUTOFF)
+    """Window profits changed by late ticks; the changes are also applied to the scores of the cut-off time."""
+    ticks = read_ticks(spark, data_dir)
+    changes = materialize(timing.late_window_corrections(ticks, CORRECTION_CUTOFF), "window-corrections")
+    materialize(timing.upsert_window_scores(timing.scores_at(ticks, CORRECTION_CUTOFF), changes), "window-scores")
+    return changes
 
 
 def trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.plans.feed import EXAMPLE_TOPICS
-from tickwise.schemas import MESSAGE_COLUMNS
+from tickwise.schemas import LANDED_SCHEMA, MESSAGE_SCHEMA
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
 from tickwise.streaming import jobs, sinks
-from tickwise.streaming.changelog import latest_per_key
+from tickwise.streaming.changelog import BATCH_COLUMN, latest_per_key, read_log
 from tickwise.streaming.sources import landed_stream
 
 CATCH_UP = {"availableNow": True}
@@ -67,14 +67,14 @@ def land_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table landed exactly once per record."""
     run = jobs.start_landing(_messages(spark, data_dir), new_work_dir(spark, "landing"), trigger=CATCH_UP)
     run.await_all()
-    return spark.read.parquet(run.paths["ticks"]).select(*jobs.LANDED_COLUMNS)
+    return read_log(spark, run.paths["ticks"], LANDED_SCHEMA).drop(BATCH_COLUMN)
 
 
 def streaming_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with each record once."""
     run = jobs.start_dedup(_messages(spark, data_dir), new_work_dir(spark, "dedup"), trigger=CATCH_UP)
     run.await_all()
-    return spark.read.parquet(run.paths["messages"]).select(*MESSAGE_COLUMNS)
+    return read_log(spark, run.paths["messages"], MESSAGE_SCHEMA).drop(BATCH_COLUMN)
 
 
 def streaming_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

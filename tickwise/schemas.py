@@ -29,6 +29,11 @@ TICK_SCHEMA = T.StructType([
 # The typed tick archive: a decoded bar plus the time it was received.
 ARCHIVE_SCHEMA = T.StructType(TICK_SCHEMA.fields + [T.StructField("arrival_ts", T.TimestampType())])
 
+# A decoded bar landed with the place of its message in the log.
+LANDED_SCHEMA = T.StructType(
+    [f for f in MESSAGE_SCHEMA.fields if f.name in ("topic", "partition", "offset")]
+    + [T.StructField("arrival_ts", T.TimestampType())] + TICK_SCHEMA.fields)
+
 TICK_COLUMNS = [f.name for f in TICK_SCHEMA.fields]
 ARCHIVE_COLUMNS = [f.name for f in ARCHIVE_SCHEMA.fields]
 MEASURES = ["open", "high", "low", "close", "volume"]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -32,11 +33,13 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return True
 
 
-def read_log(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
-    return reader.parquet(table)
+def read_log(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All rows of a table with these columns and ``batch_id``.
+
+    Some columns are folder names, whose types Spark would guess: topics ``1``
+    and ``01`` would both become the number 1.
+    """
+    return spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(table)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,7 +75,7 @@ def append_new_records(batch: DataFrame, table: str, batch_id: int, spark: Spark
         for row in buckets:
             touched = touched | ((F.col("topic") == row.topic) & (F.col("partition") == row.partition)
                                  & (F.col("offset_bucket") == row.offset_bucket))
-        existing = (spark.read.parquet(table).where(touched & (F.col(BATCH_COLUMN) != batch_id))
+        existing = (read_log(spark, table, fresh.schema).where(touched & (F.col(BATCH_COLUMN) != batch_id))
                     .select(*RECORD_KEYS))
         fresh_new = fresh.join(existing, RECORD_KEYS, "left_anti")
     else:

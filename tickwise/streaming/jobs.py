@@ -30,8 +30,6 @@ from tickwise.operators.windows import SLIDE, WINDOW_LENGTH, flatten_window, win
 from tickwise.streaming import changelog, sinks
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "error", "payload"]
-LANDED_COLUMNS = ["topic", "partition", "offset", "arrival_ts", "symbol", "ts",
-                  "open", "high", "low", "close", "volume"]
 
 
 @dataclass(frozen=True)
