@@ -39,7 +39,8 @@ def read_log(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     Some columns are folder names, whose types Spark would guess: topics ``1``
     and ``01`` would both become the number 1.
     """
-    return spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(table)
+    stored = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    return spark.read.schema(stored).parquet(table).select(stored.names)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
