@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 END_ID = 2
 # A worker forgets its pieces beyond this count; they are then encoded again.
 KNOWN_PIECES = 1_000_000
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 8_000_000
+# New pieces that one call of the library encodes.
+JOINED_PIECES = 50
+SPACE_RUN = re.compile(r" (?:\s|$)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,21 +40,38 @@ class PieceTokenizer:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        if any(s in text for s in self._special):
-            return [text]
+    def _pieces(self, texts: list[str]) -> pa.ListArray:
+        """Each text cut at single spaces; a text with a special token stays whole."""
+        pieces = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        special = [i for i, t in enumerate(texts) if any(s in t for s in self._special)]
         # A space before another white space, or at the end, belongs to the run it stands in.
-        return re.split(r" (?=\S)", text) if re.search(r" (?:\s|$)", text) else text.split(" ")
+        runs = [i for i, t in enumerate(texts) if SPACE_RUN.search(t)]
+        if not special and not runs:
+            return pieces
+        own = {i: re.split(r" (?=\S)", texts[i]) for i in runs} | {i: [texts[i]] for i in special}
+        place = np.arange(len(texts))
+        place[list(own)] = len(texts) + np.arange(len(own))
+        return pa.concat_arrays([pieces, pa.array(list(own.values()), pieces.type)]).take(pa.array(place))
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, from one call with a special token between the pieces."""
+        mark = self._special[0] if self._special else ""
+        ids = np.array(self._tokenizer.encode_batch_fast([mark.join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        if len(pieces) == 1:
+            return [ids.tobytes()]
+        cuts = np.flatnonzero(ids == self._tokenizer.token_to_id(mark)) if mark else []
+        if len(cuts) != len(pieces) - 1:  # a piece holds the special token itself
+            return [found for p in pieces for found in self._encode([p])]
+        data, stops = ids.tobytes(), (4 * cuts).tolist()
+        return [data[a:b] for a, b in zip([0, *(c + 4 for c in stops)], [*stops, len(data)])]
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         if len(self._known) > KNOWN_PIECES:
             self._known.clear()
         known, new = self._known, [p for p in pieces if p not in self._known]
-        # Encodings are large objects: take the ids out of a few at a time.
-        for at in range(0, len(new), 1000):
-            part = new[at:at + 1000]
-            for p, e in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[p] = array("I", e.ids).tobytes()
+        for at in range(0, len(new), JOINED_PIECES):
+            part = new[at:at + JOINED_PIECES]
+            known.update(zip(part, self._encode(part)))
         found = [known[p] for p in pieces]
         for p in new:
             if len(p) > 64:  # long pieces hardly come again
@@ -61,17 +80,15 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text ends."""
-        split = [self._pieces(t) for t in texts]
-        counts = np.array([len(p) for p in split], np.int64)
-        flat = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        firsts = list(dict.fromkeys(p[0] for p in split))
-        rest = flat.dictionary.to_pylist()
-        # The first piece of a text has no space before it, the others have one.
-        table = self._ids(firsts + [" " + p for p in rest]) + [np.array([END_ID], "<u4").tobytes()]
-        codes = flat.indices.to_numpy().astype(np.int64) + len(firsts)
-        place = {p: i for i, p in enumerate(firsts)}
+        split = self._pieces(texts)
+        counts = split.value_lengths().to_numpy().astype(np.int64)
         ends = np.cumsum(counts)
-        codes[ends - counts] = [place[p[0]] for p in split]
+        flat = split.flatten().dictionary_encode()
+        codes, words = flat.indices.to_numpy().astype(np.int64), flat.dictionary.to_pylist()
+        # The first piece of a text has no space before it, the others have one.
+        firsts, place = np.unique(codes[ends - counts], return_inverse=True)
+        codes[ends - counts] = len(words) + place
+        table = self._ids([" " + w for w in words] + [words[i] for i in firsts]) + [np.array([END_ID], "<u4").tobytes()]
         codes = np.insert(codes, ends, len(table) - 1)
 
         joined = pa.array(table, pa.large_binary()).take(pa.array(codes))
