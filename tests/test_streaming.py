@@ -119,7 +119,11 @@ def test_event_time_job_counts_late_ticks(spark, scratch_dir):
         # Late rows are judged against the watermark of the batch before, so
         # this one, two batches after the 00:20 tick, is dropped.
         ("t", 0, 4, '{"symbol":"A","timestamp":"2024-01-01 00:01:00","priceData":{"volume":7}}'),
-        ("t", 0, 5, '{"symbol":"Z","timestamp":"2024-01-01 02:00:00","priceData":{"volume":1}}'),
+        ("t", 0, 5, '{"symbol":"A","timestamp":"2024-01-01 00:02:00","priceData":{"volume":9}}'),
+        ("t", 0, 6, '{"symbol":"Z","timestamp":"2024-01-01 02:00:00","priceData":{"volume":1}}'),
+        ("t", 0, 7, '{"symbol":"Z","timestamp":"2024-01-01 02:00:30","priceData":{"volume":1}}'),
+        # No tick of this window came in time.
+        ("t", 0, 8, '{"symbol":"B","timestamp":"2024-01-01 01:00:00","priceData":{"volume":4}}'),
     ]
     folder = os.path.join(scratch_dir, "log")
     for i, row in enumerate(rows):
@@ -139,10 +143,10 @@ def test_event_time_job_counts_late_ticks(spark, scratch_dir):
     run = jobs.start_event_time_volume(landed_stream(spark, flat, max_files_per_trigger=1),
                                        os.path.join(scratch_dir, "job"), trigger=CATCH_UP)
     run.await_all()
-    got = {(r.window_start.minute, r.symbol): r.total_volume
-           for r in spark.read.parquet(run.paths["scores"]).collect()}
-    assert got == {(0, "A"): 5.0, (20, "A"): 2.0, (20, "B"): 1.0}
-    assert jobs.dropped_by_watermark(run) == 1
+    got = {(r.window_start.hour, r.window_start.minute, r.symbol): (r.total_volume, r.ticks, r.late_ticks)
+           for r in jobs.read_event_time_volume(spark, run.paths).collect()}
+    assert got == {(0, 0, "A"): (5.0, 1, 2), (0, 20, "A"): (2.0, 1, 0), (0, 20, "B"): (1.0, 1, 0),
+                   (1, 0, "B"): (None, 0, 1)}
 
 
 def test_streaming_record_holder(spark, scratch_dir):

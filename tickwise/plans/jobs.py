@@ -49,11 +49,11 @@ def volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume per bar-time window with a one-minute watermark; the closed windows."""
+    """Volume per closed bar-time window with a one-minute watermark, and the ticks that came too late for it."""
     run = jobs.start_event_time_volume(_messages(spark, data_dir), new_work_dir(spark, "event-time-volume"),
                                        trigger=CATCH_UP)
     run.await_all()
-    return spark.read.parquet(run.paths["scores"])
+    return jobs.read_event_time_volume(spark, run.paths)
 
 
 def decode_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ windows are re-rendered as text folders, and for profit and volume the
 window leaders and the running record holder are refreshed and announced.
 
 ``start_event_time_volume`` is the event-time variant: Spark's own watermark
-and state store, append mode, late ticks dropped and counted.
+and state store, append mode, late ticks dropped and counted per window.
 """
 
 from __future__ import annotations
@@ -227,12 +227,14 @@ def start_event_time_volume(messages: DataFrame, work_dir: str, trigger: dict |
     """Traded volume per symbol in tumbling windows of the bar's own time.
 
     A watermark ``delay`` behind the greatest bar time seen closes windows;
-    ticks for closed windows are dropped by Spark and counted in the query
-    progress (``numRowsDroppedByWatermark``).  A bar time more than
+    ticks for closed windows are dropped by Spark.  Every micro-batch also
+    stores how many ticks arrived per window, which tells the dropped ones
+    exactly (``read_event_time_volume``).  A bar time more than
     ``max_ahead`` after its message's arrival would push the watermark past
     every real tick, so such ticks are set aside with the undecodable ones.
     """
-    paths = {name: f"{work_dir}/{name}" for name in ["scores", "quarantine", "checkpoint"]}
+    spark = messages.sparkSession
+    paths = {name: f"{work_dir}/{name}" for name in ["scores", "arrived", "quarantine", "checkpoint"]}
     decoded = decode_messages(messages, keep=["topic", "partition", "offset", "timestamp", "value"])
     ahead = F.col("ts") > F.col("timestamp") + F.expr(f"INTERVAL {max_ahead}")
     error = (F.when(F.col("error").isNotNull(), F.col("error"))
@@ -242,26 +244,42 @@ def start_event_time_volume(messages: DataFrame, work_dir: str, trigger: dict |
     ticks = staged.where(F.col("error").isNull())
     volume = (ticks.withWatermark("ts", delay)
               .groupBy(window_column("ts", length, None), "symbol")
-              .agg(F.sum(F.abs("volume")).alias("total_volume"))
+              .agg(F.sum(F.abs("volume")).alias("total_volume"), F.count(F.lit(1)).alias("ticks"))
               .transform(flatten_window))
     scores_q = (volume.writeStream.outputMode("append").format("parquet")
                 .option("path", paths["scores"])
                 .option("checkpointLocation", f"{paths['checkpoint']}/scores"))
-    bad = staged.where(F.col("error").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "error", message_text("value").alias("payload"))
-    bad_q = (bad.writeStream.outputMode("append").format("parquet")
-             .option("path", paths["quarantine"])
-             .option("checkpointLocation", f"{paths['checkpoint']}/quarantine"))
-    return JobRun([_trigger(scores_q, trigger).start(), _trigger(bad_q, trigger).start()], paths)
-
-
-def dropped_by_watermark(run: JobRun) -> int:
-    """Ticks the event-time job dropped as late, over the progress it still remembers."""
-    total = 0
-    for progress in run.queries[0].recentProgress:
-        for op in progress.stateOperators or []:
-            total += op.numRowsDroppedByWatermark
-    return total
+
+    def count_arrivals(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        bad = batch.where(F.col("error").isNotNull()).select(
+            "topic", "partition", "offset", "timestamp", "error", message_text("value").alias("payload"))
+        changelog.write_batch(bad, paths["quarantine"], batch_id)
+        arrived = (batch.where(F.col("error").isNull()).groupBy(window_column("ts", length, None), "symbol")
+                   .agg(F.count(F.lit(1)).alias("arrived"), F.max("ts").alias("latest_ts"))
+                   .transform(flatten_window))
+        changelog.write_batch(arrived, paths["arrived"], batch_id)
+        batch.unpersist()
+
+    arrived_q = (staged.writeStream.foreachBatch(count_arrivals)
+                 .option("checkpointLocation", f"{paths['checkpoint']}/arrived"))
+    return JobRun([_trigger(scores_q, trigger).start(), _trigger(arrived_q, trigger).start()], paths)
+
+
+def read_event_time_volume(spark: SparkSession, paths: dict[str, str], delay: str = "1 minute") -> DataFrame:
+    """Closed windows of the event-time job, once it has caught up, with their late ticks.
+
+    ``ticks`` went into ``total_volume``; ``late_ticks`` came after the window
+    had closed.  A window whose ticks all came late has a NULL volume.
+    """
+    keys = ["window_start", "window_end", "symbol"]
+    arrived = spark.read.parquet(paths["arrived"])
+    watermark = arrived.agg(F.max("latest_ts") - F.expr(f"INTERVAL {delay}")).scalar()
+    both = spark.read.parquet(paths["scores"]).unionByName(
+        arrived.where(F.col("window_end") <= watermark).select(*keys, "arrived"), allowMissingColumns=True)
+    ticks = F.coalesce(F.sum("ticks"), F.lit(0))
+    return both.groupBy(*keys).agg(F.max("total_volume").alias("total_volume"), ticks.alias("ticks"),
+                                   (F.sum("arrived") - ticks).alias("late_ticks"))
 
 
 def start_quarantine(messages: DataFrame, work_dir: str, trigger: dict | None = None) -> JobRun:
