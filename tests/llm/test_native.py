@@ -118,3 +118,19 @@ def test_votes_recover_rule_accuracies():
     model = fit_votes([((1, 1, 1, 1), 400), ((1, 1, 1, -1), 400), ((-1, -1, -1, 1), 100), ((-1, -1, -1, -1), 100)],
                       ["a", "b", "c", "guess"])
     assert model.accuracy["a"] > 0.95 and model.accuracy["guess"] < 0.65 and 1 < model.prior < 2
+
+
+def test_rules_that_always_vote_good_weigh_nothing():
+    """Two rules that tell documents apart are not outvoted by five that never do."""
+    model = fit_votes([((1,) * 7, 900), ((1,) * 5 + (-1, -1), 50), ((1,) * 5 + (-1, 0), 50)], list("abcdefg"))
+    assert all(model.on_good[r] == model.on_bad[r] for r in "abcde")
+    assert model.on_good["f"] > 0.9 and model.on_bad["f"] < 0.1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_quality_verdict_agrees_with_labels(spark, scale):
+    labels = spark.read.parquet(f"{data_dir(scale)}/labels.parquet").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    found = queries.quality_votes(spark, data_dir(scale)).where("not base_failed").join(labels, "doc_id").collect()
+    counts = Counter((r["quality"], r["kept"]) for r in found)
+    assert counts[0, False] >= 0.95 * (counts[0, False] + counts[0, True]) > 0
+    assert counts[1, True] >= 0.99 * (counts[1, False] + counts[1, True]) > 0
