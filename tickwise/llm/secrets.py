@@ -3,7 +3,8 @@
 The rules are sequences of byte classes.  Their joint search automaton is
 determinised by subset construction and minimised, which gives one transition
 array; a text is read once, byte by byte, whatever the number of rules.  Only
-lines on which the automaton stops are looked at again, to get exact spans.
+lines on which the automaton stops are looked at again, to get exact spans;
+private keys, which go on over many lines, are looked for in the whole text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ class Rule:
     ``pattern`` gives the span; the match counts if group ``group`` has at
     least ``least`` characters.  ``shapes`` are sequences of character classes
     of which every counted match contains one; they are what the automaton
-    looks for, and short ones keep it small.
+    looks for, and short ones keep it small.  Matches may contain line breaks
+    only if ``across_lines`` is set.
     """
 
     kind: str
@@ -35,6 +37,7 @@ class Rule:
     least: int = 0
     group: int = 0
     shapes: tuple[tuple[Part, ...], ...] = field(default=(), compare=False)
+    across_lines: bool = False
 
 
 def _any_case(word: str) -> tuple[Part, ...]:
@@ -56,11 +59,18 @@ BASE = [
     Rule("access", r"AKIA[A-Z0-9]+", 20, 0, ((*_exactly("AKIA"), (string.ascii_uppercase + string.digits, 2, 2)),)),
     Rule("hex", r"[0-9a-f]+", 24, 0, (((string.digits + "abcdef", 24, 24),),)),
 ]
+_KEY = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_GAP = r"(?:[\s>]|\\[nr])*"  # line breaks, also escaped ones, indents and quote marks
+# From the BEGIN line through the END line; without one, to the end of the base64 lines, of which the last may be short.
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY}(?:[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END {_KEY}"
+    rf"|(?:{_GAP}[A-Z][A-Za-z-]*: [^\n]*\n)*(?:{_GAP}[A-Za-z0-9+/=]{{16,}})+"
+    r"(?:\s*\n[ \t>]*[A-Za-z0-9+/]{1,15}={0,2}(?=\s*(?:\n|$)))?(?:\s*\n[ \t>]*=[A-Za-z0-9+/]{4}(?=\s*(?:\n|$)))?|)")
 MORE = [
     Rule("github", r"gh[opsur]_[A-Za-z0-9]{30,}", 0, 0, ((*_exactly("gh"), ("opsur", 1, 1), ("_", 1, 1),
                                                          (ALNUM, 2, 2)),)),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0, ((*_exactly("eyJ"), (ALNUM + "_-", 1, 1)),)),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, (_exactly("-----BEGIN "),)),
+    Rule("private_key", _PRIVATE_KEY, 0, 0, (_exactly("-----BEGIN "),), across_lines=True),
 ]
 
 
@@ -142,17 +152,25 @@ class SecretFinder:
     def __init__(self, rules: list[Rule]):
         self.automaton = compile_rules(rules)
         self.rules = [(r.kind, re.compile(r.pattern), r.group, r.least) for r in rules]
+        self.across = [n for n, r in enumerate(rules) if r.across_lines]
+        self.within = [n for n, r in enumerate(rules) if not r.across_lines]
+
+    def _matches(self, part: str, at: int, rules: list[int]) -> Iterator[tuple[int, int, int, str]]:
+        """(start, rule, end, kind) of the counted matches in ``part``, which begins at ``at``."""
+        for n in rules:
+            kind, pattern, group, least = self.rules[n]
+            for m in pattern.finditer(part):
+                if len(m[group]) >= least:
+                    yield at + m.start(), n, at + m.end(), kind
 
     def spans(self, text: str | None) -> list[tuple[int, int, str]]:
         """(start, end, kind) of every secret, by start, then in the order of the rules."""
         if not text or not self.automaton.finds(text.encode("utf-8", "surrogatepass")):
             return []
-        found, at = [], 0
-        for line in text.split("\n"):  # no rule matches across lines
+        found, at = list(self._matches(text, 0, self.across)), 0
+        for line in text.split("\n"):
             if self.automaton.finds(line.encode("utf-8", "surrogatepass")):
-                found += [(at + m.start(), n, at + m.end(), kind)
-                          for n, (kind, pattern, group, least) in enumerate(self.rules)
-                          for m in pattern.finditer(line) if len(m[group]) >= least]
+                found += self._matches(line, at, self.within)
             at += len(line) + 1
         return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
