@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import (decontaminate, licenses, near_duplicates as near, packing, quality, repeats, secrets,
-                          sharding, token_files, toxicity)
+from tickwise.llm import (decontaminate, divergence, licenses, near_duplicates as near, packing, personal_data, phrases,
+                          quality, repeats, secrets, sharding, token_files, toxicity)
 from tickwise.llm.text import plain_words, whole
 from tickwise.llm.tokens import tokenizer_file
 from tickwise.sources.tables import read_table
@@ -127,3 +127,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.cut_repeats(_texts(spark, data_dir)).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: what fixed patterns find, counted by kind, and all spans with those of the tagger."""
+    docs = _texts(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.learn_tagger(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(of_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    of_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    return found.select("doc_id", *[counted(k) for k in personal_data.KINDS],
+                        F.sha2(F.encode(joined(of_pattern), "UTF-8"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the other sources of its language, and which words mark it."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above what their parts explain."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
