@@ -81,11 +81,11 @@ def expected_collocations(docs, longest=3, least=10, top=2000):
     return rows
 
 
-@pytest.mark.parametrize("bucket_rows, sampled", [(200_000, 100), (5, 1)])
-def test_collocations(spark, folder, monkeypatch, bucket_rows, sampled):
-    # With small buckets, frequent pairs are dealt by their third word and counted in parts.
-    monkeypatch.setattr(phrases, "BUCKET_ROWS", bucket_rows)
-    monkeypatch.setattr(phrases, "SAMPLED", sampled)
+@pytest.mark.parametrize("bucket_bytes, hot_share", [(1_500_000, 0.9), (5000, 0.0001)])
+def test_collocations(spark, folder, monkeypatch, bucket_bytes, hot_share):
+    # Hot pairs are dealt by their third word and counted in parts.
+    monkeypatch.setattr(phrases, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(phrases, "HOT_SHARE", hot_share)
     found = [tuple(r) for r in queries.collocations(spark, folder).collect()]
     assert sorted(found) == sorted(expected_collocations(made_up_docs()))
     assert queries.collocations(spark, f"{folder}/none").collect() == []

@@ -3,11 +3,12 @@
 Every word of a text begins a suffix: the word and those after it, up to the
 longest phrase and the end of its piece.  Equal suffixes of a task are added
 up, then dealt to buckets by their language and first two words, so that a
-bucket holds all occurrences of each of its longer phrases.  There a multikey
+bucket holds all occurrences of each of its phrases.  There a multikey
 quicksort splits the suffixes three ways by one word at a time; the middle
 part of a split holds one phrase, and its size is the phrase's count.  Parts
-with fewer occurrences than asked for are left unsorted.  Pairs of words that
-would overfill a bucket are dealt by their third word too, and counted in parts.
+with fewer occurrences than asked for are left unsorted.  The few pairs of
+words that make up more than a thousandth of a sample are dealt by their third
+word too, and counted in parts.
 
 Texts end at punctuation and line breaks, words at blanks and tabs.  NULL
 languages count as ``und``, NULL texts as empty.  An empty table gives an
@@ -16,7 +17,10 @@ empty result.
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,10 @@ from tickwise.llm.text import whole
 from tickwise.session import materialize
 
 LOWERED = bytes(b + 32 if 65 <= b <= 90 else 10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
-SUFFIXES_AT_ONCE = 2_000_000
-BUCKET_ROWS = 200_000
-SAMPLED = 100  # one row in so many tells which pairs of words fill a bucket
+SUFFIXES_AT_ONCE = 1_000_000
+BUCKET_BYTES = 1_500_000  # of text, whose suffixes make up one bucket
+SAMPLED_TEXTS = 2000
+HOT_SHARE = 0.001
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -50,43 +55,109 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return flat.filter(real), piece, text_of_piece[piece]
 
 
-def _suffix_counter(longest: int):
-    names = ["lang", *[f"w{i}" for i in range(longest)], "n"]
+@dataclass
+class Suffixes:
+    """Different suffixes and how often each occurs.
 
+    ``codes`` has a row for the language and one for each word, numbers of
+    ``names``; 0 stands past the end of a piece.
+    """
+
+    names: list[str]
+    codes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[tuple[pa.Array, pa.Array, np.ndarray]], longest: int) -> Suffixes:
+        """Add up the suffixes of parts of a corpus: words, their languages and their pieces."""
+        words = pa.concat_arrays([p[0] for p in parts]).dictionary_encode()
+        langs = pa.concat_arrays([p[1] for p in parts]).dictionary_encode()
+        names = ["", *words.dictionary.to_pylist(), *langs.dictionary.to_pylist()]
+        code = words.indices.to_numpy() + 1
+        columns = [langs.indices.to_numpy() + 1 + len(words.dictionary)]
+        for ahead in range(longest):
+            padded = [np.append(p[2], np.full(ahead, -1)) for p in parts]
+            same = np.concatenate([p[ahead:] == p[:len(p) - ahead] for p in padded])
+            columns.append(np.where(same, np.roll(code, -ahead), 0))
+        keys = [str(i) for i in range(len(columns))]
+        table = pa.table([*columns, np.ones(len(code), np.int64)], [*keys, "n"]).group_by(keys).aggregate([("n", "sum")])
+        return cls(names, np.stack([table[k].to_numpy() for k in keys]), table["n_sum"].to_numpy())
+
+    def prefix_hash(self, words: int) -> np.ndarray:
+        """A number for the language and first ``words`` words of each suffix, the same in every task."""
+        of_name = np.array([zlib.crc32(n.encode()) for n in self.names], np.uint64)
+        total = np.zeros(len(self.counts), np.uint64)
+        for codes in self.codes[:words + 1]:
+            total = (total ^ of_name[codes]) * np.uint64(0x9E3779B97F4A7C15)
+            total ^= total >> np.uint64(29)
+        return total
+
+    def packed(self, rows: np.ndarray) -> bytes:
+        """Some of the suffixes with the names that they use."""
+        used, codes = np.unique(np.append(0, self.codes[:, rows]), return_inverse=True)
+        small = np.uint16 if len(used) < 65536 else np.uint32
+        codes = codes[1:].reshape(len(self.codes), -1).astype(small)
+        return pickle.dumps(([self.names[u] for u in used], codes, self.counts[rows].astype(np.uint32)))
+
+    @classmethod
+    def unpacked(cls, packs: list[bytes]) -> Suffixes:
+        parts = [pickle.loads(p) for p in packs]
+        every = pa.array([n for p in parts for n in p[0]], pa.string()).dictionary_encode()
+        ends = np.cumsum([0] + [len(p[0]) for p in parts])
+        index = every.indices.to_numpy()  # the empty name comes first and keeps the number 0
+        codes = [index[start:][p[1]] for p, start in zip(parts, ends)]
+        return cls(every.dictionary.to_pylist(), np.concatenate(codes, axis=1), np.concatenate([p[2] for p in parts]).astype(np.int64))
+
+
+def _task(longest: int, make_rows):
+    """A task from (lang, text) to what ``make_rows`` makes of its suffixes, a million words at a time."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(lang, text) to suffixes (lang, w0, w1, ..., n); words past the end of a piece are NULL."""
         waiting, size = [], 0
-
-        def added_up() -> pa.RecordBatch:
-            table = pa.concat_tables(waiting).unify_dictionaries().combine_chunks()
-            total = table.group_by(names[:-1]).aggregate([("n", "sum")]).rename_columns(names)
-            columns = [c.cast(pa.string()) for c in total.columns[:-1]]
-            waiting.clear()
-            return pa.Table.from_arrays([*columns, total["n"]], names).combine_chunks().to_batches()
-
-        for batch in batches:
-            for part in _slices(batch):
-                words, piece, text = _words(part.column(1))
-                coded = words.cast(pa.string()).dictionary_encode()
-                code = coded.indices.to_numpy()
-                columns = [part.column(0).take(pa.array(text)).dictionary_encode()]
-                for ahead in range(longest):
-                    there = np.zeros(len(code), bool)
-                    there[:len(code) - ahead] = piece[ahead:] == piece[:len(piece) - ahead]
-                    shifted = np.roll(code, -ahead)
-                    columns.append(pa.DictionaryArray.from_arrays(pa.array(shifted, pa.int32(), mask=~there), coded.dictionary))
-                table = pa.Table.from_arrays([*columns, pa.array(np.ones(len(code), np.int64))], names)
-                waiting.append(table)
-                size += len(table)
-                if size >= SUFFIXES_AT_ONCE:
-                    yield from added_up()
-                    size = 0
+        for part in (part for batch in batches for part in _slices(batch)):
+            words, piece, text = _words(part.column(1))
+            if len(words):
+                waiting.append((words.cast(pa.string()), part.column(0).take(pa.array(text)), piece))
+                size += len(words)
+            if size >= SUFFIXES_AT_ONCE:
+                yield make_rows(Suffixes.of(waiting, longest))
+                waiting, size = [], 0
         if size:
-            yield from added_up()
+            yield make_rows(Suffixes.of(waiting, longest))
 
     return count
 
 
+def _word_rows(found: Suffixes) -> pa.RecordBatch:
+    names = pa.array(found.names, pa.string())
+    return pa.record_batch([names.take(pa.array(c)) for c in found.codes] + [pa.array(found.counts)], ["lang", "phrase", "count"])
+
+
+def _hot_pairs(texts: DataFrame, total: int) -> np.ndarray:
+    """Hashes of the pairs of words that are more than ``HOT_SHARE`` of a sample: fewer than ``1 / HOT_SHARE``."""
+    def pairs(found: Suffixes) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(found.prefix_hash(2).view(np.int64)), pa.array(found.counts)], ["pair", "n"])
+
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(1, total // SAMPLED_TEXTS))) == 0)
+    counts = sample.mapInArrow(_task(2, pairs), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = counts.crossJoin(counts.agg(F.sum("n").alias("total"))).where(F.col("n") > HOT_SHARE * F.col("total"))
+    return np.array([r.pair for r in counts.collect()], np.int64)
+
+
+def _dealer(longest: int, buckets: int, hot: np.ndarray):
+    def rows(found: Suffixes) -> pa.RecordBatch:
+        """Suffixes of two or more words, packed by bucket; those of hot pairs have buckets below zero."""
+        pair = found.prefix_hash(2)
+        by_third = -1 - (found.prefix_hash(min(3, longest)) % np.uint64(buckets)).astype(np.int64)
+        bucket = np.where(np.isin(pair.view(np.int64), hot), by_third, (pair % np.uint64(buckets)).astype(np.int64))
+        order = np.lexsort((pair, bucket))
+        order = order[found.codes[2][order] > 0]
+        numbers, starts = np.unique(bucket[order], return_index=True)
+        packs = [found.packed(rows) for rows in np.split(order, starts[1:])] if len(order) else []
+        return pa.record_batch([pa.array(numbers), pa.array(packs, pa.binary())], ["bucket", "suffixes"])
+
+    return rows
+
+
 def _slices(batch: pa.RecordBatch, most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``most`` bytes of text each."""
     sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -101,7 +172,7 @@ def _slices(batch: pa.RecordBatch, most: int = 8_000_000) -> Iterator[pa.RecordB
 def equal_parts(columns: list[np.ndarray], weights: np.ndarray, least: int, partial: int = 0) -> Iterator[tuple[int, int, int]]:
     """(pointer, length, count) of the prefixes of coded suffixes; the pointer leads to one suffix with the prefix.
 
-    ``columns[d]`` is each suffix's word ``d``, -1 past its end.  Prefixes with
+    ``columns[d]`` is each suffix's word ``d``, 0 past its end.  Prefixes with
     fewer than ``least`` occurrences are left out, except those of up to
     ``partial`` words, of which there are more elsewhere.
     """
@@ -115,7 +186,7 @@ def equal_parts(columns: list[np.ndarray], weights: np.ndarray, least: int, part
         same = pointers[words == pivot]
         if len(same) < len(pointers):
             todo += [(pointers[words < pivot], depth), (pointers[words > pivot], depth)]
-        if pivot >= 0:
+        if pivot > 0:
             count = int(weights[same].sum())
             if count >= least or depth < partial:
                 yield int(same[0]), depth + 1, count
@@ -123,49 +194,40 @@ def equal_parts(columns: list[np.ndarray], weights: np.ndarray, least: int, part
                 todo.append((same, depth + 1))
 
 
-def _bucket_sorter(longest: int, least: int):
+def _bucket_sorter(least: int):
     def count(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """Frequent phrases of two or more words of one bucket of suffixes."""
-        coded = []
-        for name in ["lang", *[f"w{i}" for i in range(longest)]]:
-            ranks = table[name].combine_chunks().dictionary_encode()
-            coded.append(ranks.indices.fill_null(-1).to_numpy())
-        partial = 3 if key[0].as_py() else 0  # the language and two words
-        found = [f for f in equal_parts(coded, table["n"].to_numpy(), least, partial) if f[1] > 2]
-        pointers = pa.array([f[0] for f in found], pa.int64())
-        rows = table.take(pointers)
-        length = np.array([f[1] - 1 for f in found], np.int64)
-        words = [rows[f"w{i}"].combine_chunks() for i in range(longest)]
-        words = [pc.if_else(pa.array(length > i), w, pa.scalar(None, w.type)) for i, w in enumerate(words)]
-        phrase = pc.binary_join_element_wise(*words, " ", null_handling="skip")
-        return pa.table({"lang": rows["lang"], "phrase": phrase, "size": length, "count": pa.array([f[2] for f in found], pa.int64())})
+        suffixes = Suffixes.unpacked(table["suffixes"].to_pylist())
+        partial = 3 if key[0].as_py() < 0 else 0  # the language and two words
+        if not partial:  # a frequent phrase begins with two words that are frequent here
+            frequent = [np.bincount(c, suffixes.counts)[c] >= least for c in suffixes.codes[1:3]]
+            rows = np.flatnonzero(frequent[0] & frequent[1])
+            suffixes = Suffixes(suffixes.names, suffixes.codes[:, rows], suffixes.counts[rows])
+        columns = [suffixes.codes[0] + 1, *suffixes.codes[1:]]  # a language may be empty, a word may not
+        found = [f for f in equal_parts(columns, suffixes.counts, least, partial) if f[1] > 2]
+        phrases = [[suffixes.names[c] for c in suffixes.codes[:size, pointer]] for pointer, size, _ in found]
+        return pa.table({"lang": pa.array([p[0] for p in phrases], pa.string()),
+                         "phrase": pa.array([" ".join(p[1:]) for p in phrases], pa.string()),
+                         "size": pa.array([f[1] - 1 for f in found], pa.int64()),
+                         "count": pa.array([f[2] for f in found], pa.int64())})
 
     return count
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
     """Counts of all phrases of ``docs`` (lang, text) with at least ``least`` occurrences, and of all words per language."""
-    names = [f"w{i}" for i in range(longest)]
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole(F.col("text")).alias("text"))
-    fields = ", ".join(f"{name} string" for name in names)
-    suffixes = materialize(texts.mapInArrow(_suffix_counter(longest), f"lang string, {fields}, n bigint"), "suffixes")
-    words = suffixes.groupBy("lang", F.col("w0").alias("phrase")).agg(F.sum("n").alias("count"))
-    words = words.select("lang", "phrase", F.lit(1).cast("long").alias("size"), "count")
-
-    pair = ["lang", *names[:2]]
-    # The sample only decides where suffixes are counted, not what is counted.
-    full = (suffixes.where(F.pmod(F.xxhash64(*names, "n"), F.lit(SAMPLED)) == 0).groupBy(*pair).count()
-            .where(F.col("count") > BUCKET_ROWS // SAMPLED).select(*pair, F.lit(True).alias("wide")))
-    n_buckets = F.lit(suffixes.count() // BUCKET_ROWS + 1)
-    wide = F.coalesce("wide", F.lit(False))
-    bucket = F.when(wide, F.xxhash64("lang", *names)).otherwise(F.xxhash64(*pair))
-    longer = (suffixes.where(F.col("w1").isNotNull()).join(full, pair, "left")
-              .select("lang", *names, "n", wide.alias("wide"), F.pmod(bucket, n_buckets).alias("bucket"))
-              .groupBy("wide", "bucket")
-              .applyInArrow(_bucket_sorter(longest, least), "lang string, phrase string, size bigint, count bigint")
+    words = texts.mapInArrow(_task(1, _word_rows), "lang string, phrase string, count bigint")
+    words = materialize(words.groupBy("lang", "phrase").agg(F.sum("count").alias("count")), "words")
+
+    size = texts.agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    rows = _dealer(longest, (size.bytes or 0) // BUCKET_BYTES + 1, _hot_pairs(texts, size.texts))
+    longer = (texts.mapInArrow(_task(longest, rows), "bucket bigint, suffixes binary").groupBy("bucket")
+              .applyInArrow(_bucket_sorter(least), "lang string, phrase string, size bigint, count bigint")
               .groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")))
-    counts = materialize(words.unionByName(longer).where(F.col("count") >= least), "phrases")
-    return counts, suffixes.groupBy("lang").agg(F.sum("n").alias("n"))
+    single = words.select("lang", "phrase", F.lit(1).cast("long").alias("size"), "count")
+    counts = materialize(single.unionByName(longer).where(F.col("count") >= least), "phrases")
+    return counts, words.groupBy("lang").agg(F.sum("count").alias("n"))
 
 
 def _part(first: int | Column, length: Column | None = None) -> Column:
