@@ -31,6 +31,7 @@ from tickwise.session import materialize
 UNIT = 1_000_000_000
 BLANKED = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 ENTRIES_AT_ONCE = 1_000_000
+PARTS = 200
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +159,10 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200
     langs = terms.groupBy("lang").agg(F.sum("count").alias("lang_n"), F.count_if(F.col("term") != "").alias("terms"))
     sources = totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("totals"))
 
-    pairs = (terms.select("lang", "sources").join(langs.select("lang", "terms").join(sources, "lang"), "lang")
+    # A language's terms are dealt to many tasks, each with a copy of the few rows on its sources.
+    part = F.pmod(F.xxhash64("term"), F.lit(PARTS)).alias("part")
+    about = langs.join(sources, "lang").select("lang", "terms", "totals", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    pairs = (terms.select("lang", "sources", part).join(about, ["lang", "part"])
              .mapInArrow(_pair_sums, "lang string, source string, item string, value bigint, covered bigint, absent bigint")
              .groupBy("lang", "source", "item")
              .agg(F.sum("value").alias("value"), F.sum("covered").alias("covered"), F.max("absent").alias("absent"))

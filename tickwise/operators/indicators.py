@@ -108,27 +108,32 @@ def rsi(bars: DataFrame, n: int = 14) -> DataFrame:
 def macd_signals(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Bars where the MACD line crosses its signal line ('up' or 'down').
 
-    Both EMAs of close come from one pass; the signal EMA runs over their
-    difference.  The chain is cut by writing each EMA pass below the
+    An average is followed by its distance from the value it averages:
+    ``d = ema - x`` obeys ``d = (1 - alpha) * (d_prev - (x - x_prev))``.  That
+    stays exactly 0 while nothing moves, where ``ema12 - ema26`` would flip its
+    sign with the rounding.  The chain is cut by writing each pass below the
     checkpoint root, so later stages do not recompute the earlier ones.
     """
-    indexed = _valid_indexed(bars).withColumnRenamed("idx", "pos")
-    first = indexed.where(F.col("pos") == 0).select("symbol", F.col("close").alias("ema_fast__init"),
-                                                    F.col("close").alias("ema_slow__init"))
-    lines = series.emas(indexed, [
-        ("ema_fast", "close", 2.0 / (fast + 1), first.select("symbol", "ema_fast__init")),
-        ("ema_slow", "close", 2.0 / (slow + 1), first.select("symbol", "ema_slow__init")),
-    ])
-    lines = lines.select("symbol", "pos", "ts", (F.col("ema_fast") - F.col("ema_slow")).alias("macd"))
-    lines = materialize(lines, "macd-lines")
-    macd_init = lines.where(F.col("pos") == 0).select("symbol", F.col("macd").alias("signal__init"))
-    lines = series.emas(lines, [("signal", "macd", 2.0 / (signal + 1), macd_init)])
-    lines = materialize(lines.withColumn("hist", F.col("macd") - F.col("signal")), "macd-signal")
+    def distances(rows: DataFrame, value: str, spans: dict[str, int]) -> DataFrame:
+        moved = F.coalesce(F.col(value) - F.col(f"prev_{value}"), F.lit(0.0))
+        start = rows.where(F.col("pos") == 0)
+        alphas = {name: 2.0 / (n + 1) for name, n in spans.items()}
+        for name, alpha in alphas.items():
+            rows = rows.withColumn(f"{name}__moved", moved * (-(1 - alpha) / alpha))
+        rows = series.emas(rows, [(name, f"{name}__moved", alpha, start.select("symbol", F.lit(0.0).alias(f"{name}__init")))
+                                  for name, alpha in alphas.items()])
+        return rows.drop(*[f"{name}__moved" for name in spans])
+
+    indexed = series.previous_values(_valid_indexed(bars).withColumnRenamed("idx", "pos"), ["close"], idx="pos")
+    lines = distances(indexed, "close", {"fast": fast, "slow": slow})
+    lines = materialize(lines.select("symbol", "pos", "ts", (F.col("fast") - F.col("slow")).alias("macd")), "macd-lines")
+    lines = distances(series.previous_values(lines, ["macd"], idx="pos"), "macd", {"behind": signal})
+    lines = materialize(lines.select("symbol", "pos", "ts", "macd", (-F.col("behind")).alias("hist")), "macd-signal")
     joined = series.previous_values(lines, ["hist"], idx="pos")
     direction = (F.when((F.col("hist") > 0) & (F.col("prev_hist") <= 0), F.lit("up"))
                  .when((F.col("hist") < 0) & (F.col("prev_hist") >= 0), F.lit("down")))
     return (joined.withColumn("direction", direction).where(F.col("direction").isNotNull())
-            .select("symbol", "ts", "macd", "signal", "direction"))
+            .select("symbol", "ts", "macd", (F.col("macd") - F.col("hist")).alias("signal"), "direction"))
 
 
 def max_drawdown(bars: DataFrame, block: str = "hour") -> DataFrame:

@@ -11,9 +11,10 @@ in one task.  Instead:
   of up to ``halo + 1`` bars runs inside ``(symbol, chunk)`` partitions;
 * ``ema`` evaluates the recurrence ``y = alpha * x + (1 - alpha) * y_prev``
   in closed form inside chunks (running sums of ``x * c^-k``) and carries the
-  previous chunks' end values across chunk borders.  Chunks are long enough
-  that ``(1 - alpha)^size < 1e-18``: anything older than two chunks weighs less
-  than double precision can show, so two carried terms are exact to rounding.
+  values at the ends of all earlier chunks over.  A chunk is long enough that
+  ``(1 - alpha)^size < 1e-18``, so the chunk before last still counts where the
+  last one was all zeros, and one ``CARRIED_CHUNKS`` back is below the
+  smallest double.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_ROWS = 4096
+CARRIED_CHUNKS = 18
 
 
 def valid_close(bars: DataFrame) -> DataFrame:
@@ -114,24 +116,19 @@ def emas(rows: DataFrame, specs: list[tuple[str, str, float, DataFrame]], key: s
 
     ends = staged.groupBy(key, "__ema_chunk").agg(
         *[F.max_by(f"{name}__local", pos).alias(f"{name}__end") for name, _, _, _ in specs])
-    for back in (1, 2):
-        shifted = ends.select(F.col(key).alias(f"__k{back}"), (F.col("__ema_chunk") + back).alias(f"__c{back}"),
-                              *[F.col(f"{name}__end").alias(f"{name}__end{back}") for name, _, _, _ in specs])
-        staged = staged.join(shifted, (F.col(key) == F.col(f"__k{back}"))
-                             & (F.col("__ema_chunk") == F.col(f"__c{back}")), "left")
     for _, _, _, init in specs:
-        staged = staged.join(init, key, "left")
-    helpers = ["__ema_chunk", "__ema_k", "__k1", "__c1", "__k2", "__c2"]
+        ends = ends.join(init, key, "left")
+    earlier = Window.partitionBy(key).orderBy("__ema_chunk").rowsBetween(-CARRIED_CHUNKS, -1)
+
+    def carried(name: str, full: float) -> Column:
+        before = F.aggregate(F.collect_list(f"{name}__end").over(earlier), F.lit(0.0), lambda y, end: y * full + end)
+        return (before + F.col(f"{name}__init") * F.pow(F.lit(full), F.col("__ema_chunk"))).alias(f"{name}__carry")
+
+    carries = ends.select(key, "__ema_chunk", *[carried(name, (1.0 - alpha) ** size) for name, _, alpha, _ in specs])
+    staged = staged.join(carries, [key, "__ema_chunk"], "left")
     for name, _, alpha, _ in specs:
-        c = 1.0 - alpha
-        full = c ** size
-        start, end1, end2 = F.col(f"{name}__init"), F.col(f"{name}__end1"), F.col(f"{name}__end2")
-        carry = (F.when(F.col("__ema_chunk") == 0, start)
-                 .when(F.col("__ema_chunk") == 1, end1 + F.lit(full) * start)
-                 .otherwise(end1 + F.lit(full) * end2))
-        staged = staged.withColumn(name, F.col(f"{name}__local") + F.pow(F.lit(c), k + 1) * carry)
-        helpers += [f"{name}__local", f"{name}__init", f"{name}__end1", f"{name}__end2"]
-    return staged.drop(*helpers)
+        staged = staged.withColumn(name, F.col(f"{name}__local") + F.pow(F.lit(1.0 - alpha), k + 1) * F.col(f"{name}__carry"))
+    return staged.drop("__ema_chunk", "__ema_k", *[f"{name}__{part}" for name, _, _, _ in specs for part in ("local", "carry")])
 
 
 def first_value_per_key(indexed: DataFrame, value: str | Column, key: str = "symbol", idx: str = "idx",
