@@ -1,15 +1,18 @@
 """Tables that jobs keep: topic names as text, and window scores brought up to date."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import metrics, quality, timing
 from tickwise.schemas import LANDED_SCHEMA
 from tickwise.sources.tables import read_ticks
-from tickwise.streaming.changelog import append_new_records, read_log
+from tickwise.streaming.changelog import append_new_records, read_records
+from tickwise.streaming.merged_table import MergedTable, add_up
 
 CUTOFF = dt.datetime(2026, 2, 17, tzinfo=dt.timezone.utc)
 
@@ -20,7 +23,51 @@ def test_topics_that_look_like_numbers_stay_apart(spark, scratch_dir):
         row = spark.createDataFrame([(topic, 0, 5)], "topic string, partition int, offset bigint")
         written = append_new_records(row.select("*", F.lit("A").alias("symbol")), table, batch_id, spark)
         assert written == (batch_id < 2)
-    assert sorted(r.topic for r in read_log(spark, table, LANDED_SCHEMA).select("topic").collect()) == ["01", "1"]
+    assert sorted(r.topic for r in read_records(spark, table, LANDED_SCHEMA).select("topic").collect()) == ["01", "1"]
+
+
+def test_reruns_with_other_batches_keep_what_is_landed(spark, scratch_dir):
+    def landed(run, *batches):
+        for batch_id, offsets in enumerate(batches):
+            rows = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
+            append_new_records(rows.withColumn("symbol", F.lit("A")), f"{scratch_dir}/ticks", batch_id, spark, run)
+        return sorted(r.offset for r in read_records(spark, f"{scratch_dir}/ticks", LANDED_SCHEMA).collect())
+
+    assert landed("first", [1], [2, 3]) == [1, 2, 3]
+    assert landed("second", [1, 2], [3], [3, 4]) == [1, 2, 3, 4]
+    assert landed("second", [1, 2]) == [1, 2, 3, 4]
+
+
+def test_merged_table(spark, scratch_dir):
+    schema = StructType.fromDDL("key string, n long")
+
+    def table():  # as after a restart: only the folders on disk are known
+        return MergedTable(spark, f"{scratch_dir}/sums", schema, add_up("key"), every=2)
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, schema)
+
+    assert table().read().collect() == [] and table().compact() is None
+    one = table()
+    one.write(rows(("a", 1), (None, 5)), 0)
+    early = one.read()
+    one.write(rows(("a", 2), ("b", 1)), 1)  # merges both
+    assert one.manifest()[::2] == (1, 1)
+    assert sorted(map(tuple, early.collect()), key=str) == [("a", 1), (None, 5)]  # a reader that began before may finish
+    one = table()
+    one.write(rows(("a", 2), ("b", 1)), 1)  # runs again after a failure
+    one.write(rows(("a", 10)), 2)
+    one.write(rows(("a", 10)), 2)
+    assert {r.key: r.n for r in one.read().collect()} == {"a": 13, "b": 1, None: 5}
+    one.compact()
+    base = one.compact()
+    assert {r.key: r.n for r in spark.read.parquet(base).collect()} == {"a": 13, "b": 1, None: 5}
+    for batch in range(3, 12):
+        one.write(rows(("b", 1)), batch)
+    assert {r.key: r.n for r in table().read().collect()} == {"a": 13, "b": 10, None: 5}
+    # Replaced folders are gone but for the last merge and those of the first object.
+    assert len(os.listdir(f"{scratch_dir}/sums/batches")) <= 5
+    assert len(os.listdir(f"{scratch_dir}/sums/bases")) <= 3
 
 
 def test_corrections_bring_stored_scores_up_to_date(spark):

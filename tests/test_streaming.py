@@ -9,8 +9,9 @@ from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickwise.functions.decode import decode_messages
 from tickwise.operators import metrics
+from tickwise.schemas import LANDED_SCHEMA
 from tickwise.streaming import jobs
-from tickwise.streaming.changelog import BATCH_COLUMN
+from tickwise.streaming.changelog import BATCH_COLUMN, read_records
 from tickwise.streaming.sources import landed_stream
 
 CATCH_UP = {"availableNow": True}
@@ -73,16 +74,36 @@ def test_landing_is_exactly_once(spark, split_log, scratch_dir):
         run = jobs.start_landing(landed_stream(spark, split_log, max_files_per_trigger=1), scratch_dir,
                                  trigger=CATCH_UP)
         run.await_all()
-    landed = spark.read.parquet(run.paths["ticks"])
-    messages = spark.read.parquet(split_log)
-    decoded = decode_messages(messages).where(F.col("error").isNull())
-    assert landed.count() == decoded.select("topic", "partition", "offset").distinct().count()
-    assert landed.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
-    # A fresh checkpoint over the same input re-reads everything and still adds nothing.
-    rerun = jobs.start_landing(landed_stream(spark, split_log), scratch_dir + "/../" + os.path.basename(scratch_dir),
-                               trigger=CATCH_UP)
+    def landed():
+        return read_records(spark, run.paths["ticks"], LANDED_SCHEMA)
+
+    before = spark_rows(landed())
+    decoded = decode_messages(spark.read.parquet(split_log)).where(F.col("error").isNull())
+    assert len(before) == decoded.select("topic", "partition", "offset").distinct().count()
+    assert landed().groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
+    # A fresh checkpoint with other batch borders re-reads everything and changes nothing.
+    rerun = jobs.start_landing(landed_stream(spark, split_log, max_files_per_trigger=3), scratch_dir, trigger=CATCH_UP,
+                               checkpoint=f"{scratch_dir}/other-checkpoint")
     rerun.await_all()
-    assert spark.read.parquet(run.paths["ticks"]).count() == landed.count()
+    assert rerun.queries[0].lastProgress["numInputRows"] > 0
+    assert_same_rows(spark_rows(landed()), before)
+
+
+def test_window_scores_over_merges_and_restarts(spark, split_log, scratch_dir, tmp_path):
+    for name in sorted(os.listdir(split_log)):  # one more file before each restart
+        os.makedirs(tmp_path / "log", exist_ok=True)
+        os.link(f"{split_log}/{name}", tmp_path / "log" / name)
+        run = jobs.start_window_scores(landed_stream(spark, str(tmp_path / "log")), scratch_dir, trigger=CATCH_UP, merge_every=2)
+        run.await_all()
+    table = jobs.window_sums_table(spark, run.paths["sums"])
+    assert table.manifest()[0] == 2 and table.manifest()[2] == 3
+    got = spark_rows(jobs.window_scores(table.read()))
+    good = decode_messages(spark.read.parquet(split_log), keep=["timestamp"]).where(F.col("error").isNull())
+    want = spark_rows(metrics.window_profit(good, time_col="timestamp"))
+    assert_same_rows(got[list(want.columns)], want)
+    volume = spark_rows(metrics.traded_volume(good, time_col="timestamp"))
+    tumbling = got[[t.minute % 10 == 0 for t in got.window_start]]
+    assert_same_rows(tumbling[list(volume.columns)], volume)
 
 
 def test_quarantine_covers_every_bad_message(spark, split_log, scratch_dir):

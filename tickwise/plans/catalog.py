@@ -87,6 +87,7 @@ def catalog() -> dict[str, Query]:
         "moving_average_job": jobs.moving_average_job,
         "profit_job": jobs.profit_job,
         "volume_job": jobs.volume_job,
+        "compacted_window_scores": jobs.compacted_window_scores,
         "event_time_volume_job": jobs.event_time_volume_job,
         "decode_quarantine_job": jobs.decode_quarantine_job,
         "land_ticks_job": jobs.land_ticks_job,

@@ -15,7 +15,7 @@ from tickwise.schemas import LANDED_SCHEMA, MESSAGE_SCHEMA
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import table_path
 from tickwise.streaming import jobs, sinks
-from tickwise.streaming.changelog import BATCH_COLUMN, latest_per_key, read_log
+from tickwise.streaming.changelog import latest_per_key, read_records
 from tickwise.streaming.sources import landed_stream
 
 CATCH_UP = {"availableNow": True}
@@ -48,6 +48,15 @@ def volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_analysis(spark, data_dir, 3)
 
 
+def compacted_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three measures per arrival-time window and symbol, from the table that replaces the batches' partial sums."""
+    run = jobs.start_window_scores(_messages(spark, data_dir), new_work_dir(spark, "window-scores"), trigger=CATCH_UP)
+    run.await_all()
+    table = jobs.window_sums_table(spark, run.paths["sums"])
+    table.compact()
+    return jobs.window_scores(table.read())
+
+
 def event_time_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per closed bar-time window with a one-minute watermark, and the ticks that came too late for it."""
     run = jobs.start_event_time_volume(_messages(spark, data_dir), new_work_dir(spark, "event-time-volume"),
@@ -67,14 +76,14 @@ def land_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table landed exactly once per record."""
     run = jobs.start_landing(_messages(spark, data_dir), new_work_dir(spark, "landing"), trigger=CATCH_UP)
     run.await_all()
-    return read_log(spark, run.paths["ticks"], LANDED_SCHEMA).drop(BATCH_COLUMN)
+    return read_records(spark, run.paths["ticks"], LANDED_SCHEMA)
 
 
 def streaming_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log with each record once."""
     run = jobs.start_dedup(_messages(spark, data_dir), new_work_dir(spark, "dedup"), trigger=CATCH_UP)
     run.await_all()
-    return read_log(spark, run.paths["messages"], MESSAGE_SCHEMA).drop(BATCH_COLUMN)
+    return read_records(spark, run.paths["messages"], MESSAGE_SCHEMA)
 
 
 def streaming_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

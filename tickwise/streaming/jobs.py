@@ -23,11 +23,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickwise.functions.decode import decode_messages, message_text
 from tickwise.operators import leaders
 from tickwise.operators.windows import SLIDE, WINDOW_LENGTH, flatten_window, window_column
 from tickwise.streaming import changelog, sinks
+from tickwise.streaming.merged_table import MergedTable, add_up, keep_latest
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "error", "payload"]
 
@@ -139,6 +141,8 @@ def read_partials(spark: SparkSession, path: str, days: list | None = None) -> D
 
 def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict[str, str],
                             length: str, preview_rows: int):
+    leader_log = leaders_table(spark, paths["leaders"])
+
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, bad = split_decoded(batch)
@@ -167,8 +171,8 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
                 ends = ["window_start", "window_end"]
                 emptied = scores.select(ends).distinct().join(top, ends, "left_anti")
                 top = top.unionByName(emptied, allowMissingColumns=True)
-                changelog.write_batch(top, paths["leaders"], batch_id)
-                _announce(spark, analysis, paths, scores, batch_id)
+                leader_log.write(top, batch_id)
+                _announce(spark, analysis, paths, leader_log.read(), scores, batch_id)
             scores.unpersist()
         touched.unpersist()
         partials.unpersist()
@@ -176,12 +180,16 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
     return process
 
 
-def _announce(spark: SparkSession, analysis: Analysis, paths: dict[str, str], scores: DataFrame,
+def leaders_table(spark: SparkSession, path: str) -> MergedTable:
+    """The leader of every window so far; a NULL score says that a window has none."""
+    schema = "window_start timestamp, window_end timestamp, symbol string, score double"
+    return MergedTable(spark, path, StructType.fromDDL(schema), keep_latest("window_start"))
+
+
+def _announce(spark: SparkSession, analysis: Analysis, paths: dict[str, str], top: DataFrame, scores: DataFrame,
               batch_id: int) -> None:
     """Refresh the record holder from the touched windows on; write and print each window's line."""
-    current = changelog.latest_per_key(spark.read.parquet(paths["leaders"]), ["window_start"]).where(
-        F.col("score").isNotNull())
-    records = leaders.running_record(current)
+    records = leaders.running_record(top.where(F.col("score").isNotNull()))
     first_touched = scores.agg(F.min("window_end").alias("from_end"))
     lines = (leaders.announce(records, analysis.label)
              .join(first_touched, F.col("window_end") >= F.col("from_end"))
@@ -221,6 +229,44 @@ def start_analysis(messages: DataFrame, analysis: Analysis | int, work_dir: str,
     return JobRun(queries, paths)
 
 
+def window_sums_table(spark: SparkSession, path: str) -> MergedTable:
+    """Ticks and sums per window and symbol, merged every few batches."""
+    schema = ("window_start timestamp, window_end timestamp, symbol string, "
+              "ticks bigint, sum_close double, sum_open double, sum_abs_volume double")
+    return MergedTable(spark, path, StructType.fromDDL(schema), add_up("window_start", "window_end", "symbol"))
+
+
+def window_scores(sums: DataFrame) -> DataFrame:
+    """Mean close, profit and volume of each window; volume only for the windows of the volume analysis."""
+    avg_close = F.col("sum_close") / F.col("ticks")
+    tumbling = F.unix_seconds("window_start") % 600 == 0
+    return sums.select("window_start", "window_end", "symbol", "ticks", avg_close.alias("avg_close"),
+                       (avg_close - F.col("sum_open") / F.col("ticks")).alias("profit"),
+                       F.when(tumbling, F.col("sum_abs_volume")).alias("total_volume"))
+
+
+def start_window_scores(messages: DataFrame, work_dir: str, trigger: dict | None = None,
+                        merge_every: int = 20) -> JobRun:
+    """Keep the sums behind all three analyses in one table that stays compact (``window_sums_table``)."""
+    spark = messages.sparkSession
+    paths = {name: f"{work_dir}/{name}" for name in ["sums", "quarantine", "checkpoint"]}
+    table = window_sums_table(spark, paths["sums"])
+    table.every = merge_every
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good, bad = split_decoded(batch)
+        changelog.write_batch(bad, paths["quarantine"], batch_id)
+        sums = good.groupBy(window_column("arrival_ts", WINDOW_LENGTH, SLIDE), "symbol").agg(
+            F.count("*").alias("ticks"), F.sum("close").alias("sum_close"), F.sum("open").alias("sum_open"),
+            F.sum(F.abs("volume")).alias("sum_abs_volume"))
+        table.write(flatten_window(sums), batch_id)
+        batch.unpersist()
+
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", paths["checkpoint"])
+    return JobRun([_trigger(writer, trigger).start()], paths)
+
+
 def start_event_time_volume(messages: DataFrame, work_dir: str, trigger: dict | None = None,
                             delay: str = "1 minute", length: str = WINDOW_LENGTH,
                             max_ahead: str = "1 hour") -> JobRun:
@@ -301,11 +347,12 @@ def start_quarantine(messages: DataFrame, work_dir: str, trigger: dict | None =
     return JobRun([_trigger(writer, trigger).start()], paths)
 
 
-def start_landing(messages: DataFrame, work_dir: str, trigger: dict | None = None) -> JobRun:
+def start_landing(messages: DataFrame, work_dir: str, trigger: dict | None = None, checkpoint: str | None = None) -> JobRun:
     """Land decoded ticks exactly once per (topic, partition, offset).
 
     Each batch inserts only records whose key the table does not hold yet, so
-    redeliveries, reruns over the same input and restarts add nothing.
+    redeliveries, reruns over the same input and restarts add nothing, also
+    with another ``checkpoint`` than the one below ``work_dir``.
     """
     spark = messages.sparkSession
     paths = {name: f"{work_dir}/{name}" for name in ["ticks", "quarantine", "checkpoint"]}
@@ -317,11 +364,11 @@ def start_landing(messages: DataFrame, work_dir: str, trigger: dict | None = Non
         changelog.append_new_records(bad, paths["quarantine"], batch_id, spark)
         batch.unpersist()
 
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", paths["checkpoint"])
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint or paths["checkpoint"])
     return JobRun([_trigger(writer, trigger).start()], paths)
 
 
-def start_dedup(messages: DataFrame, work_dir: str, trigger: dict | None = None) -> JobRun:
+def start_dedup(messages: DataFrame, work_dir: str, trigger: dict | None = None, checkpoint: str | None = None) -> JobRun:
     """Keep each record once, by (topic, partition, offset); nothing is dropped as late."""
     spark = messages.sparkSession
     paths = {name: f"{work_dir}/{name}" for name in ["messages", "checkpoint"]}
@@ -329,7 +376,7 @@ def start_dedup(messages: DataFrame, work_dir: str, trigger: dict | None = None)
     def process(batch: DataFrame, batch_id: int) -> None:
         changelog.append_new_records(batch, paths["messages"], batch_id, spark)
 
-    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", paths["checkpoint"])
+    writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint or paths["checkpoint"])
     return JobRun([_trigger(writer, trigger).start()], paths)
 
 
