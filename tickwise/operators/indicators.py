@@ -7,11 +7,11 @@ EMA, so no symbol's whole history has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import series
-from tickwise.operators.scan import prefix_max
+from tickwise.operators.scan import prefix_max, running_sum
 from tickwise.session import materialize
 from tickwise.operators.windows import window_agg
 
@@ -177,3 +177,40 @@ def rolling_volatility(returns: DataFrame, length: str = "10 minutes", slide: st
     valid = returns.where(F.col("log_return").isNotNull())
     return window_agg(valid, F.count(F.lit(1)).alias("n_returns"), F.stddev_samp("log_return").alias("volatility"),
                       length=length, slide=slide)
+
+
+def rolling_vwap_deviation(bars: DataFrame, length_us: int = 600_000_000) -> DataFrame:
+    """Distance of each close from the VWAP of the last ``length_us``, in units of that window's price spread."""
+    whole = F.lit(True)
+    for c in ("high", "low", "close", "volume"):
+        whole = whole & F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False))
+    weight = F.abs("volume")
+    priced = bars.where(whole).select("symbol", "ts", "close", "high", "low", weight.alias("weight"),
+                                      ((F.col("high") + F.col("low") + F.col("close")) / 3 * weight).alias("traded"))
+    frame = Window.partitionBy("symbol", "chunk").orderBy("at").rangeBetween(1 - length_us, 0)
+    total = F.sum("weight").over(frame)
+    highest = F.greatest(F.max("high").over(frame), F.max("low").over(frame))
+    lowest = F.least(F.min("high").over(frame), F.min("low").over(frame))
+    staged = (series.with_time_halo(priced, length_us)
+              .withColumn("vwap", F.when(total != 0, F.sum("traded").over(frame) / total))
+              .withColumn("spread", highest - lowest))
+    deviation = F.when(F.col("spread") != 0, (F.col("close") - F.col("vwap")) / F.col("spread"))
+    return staged.where(~F.col("halo")).select("symbol", "ts", "close", "vwap", "spread", deviation.alias("deviation"))
+
+
+def asset_class_index(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """A price index per asset class in 10-minute steps from the mean log return of its symbols.
+
+    Windows are summed up within days first and then across days, so a class's
+    whole history is never ordered in one task.
+    """
+    window = F.window("ts", "10 minutes")
+    closes = (series.valid_close(bars).groupBy(window, "symbol").agg(F.max_by("close", "ts").alias("close"))
+              .select("symbol", F.col("window.start").alias("window_start"), "close")
+              .join(symbols.select("symbol", "asset_class"), "symbol"))
+    before = closes.select("symbol", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_start"),
+                           F.col("close").alias("before"))
+    steps = (closes.join(before, ["symbol", "window_start"]).groupBy("asset_class", "window_start")
+             .agg(F.count("*").alias("members"), F.avg(F.log(F.col("close") / F.col("before"))).alias("step")))
+    summed = running_sum(steps, "step", "window_start", F.to_date("window_start"), ["asset_class"])
+    return summed.select("asset_class", "window_start", "members", (100 * F.exp("running_sum")).alias("index_level"))

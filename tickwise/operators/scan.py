@@ -41,3 +41,24 @@ def prefix_max(
             .join(carry, [*keys, "__scan_block"], "left")
             .withColumn(name, F.greatest("__scan_local", "__scan_carry"))
             .drop("__scan_order", "__scan_block", "__scan_local", "__scan_carry"))
+
+
+def running_sum(df: DataFrame, value: str, order: str, block: Column, keys: Sequence[str] = (),
+                name: str = "running_sum") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this row and all earlier ones of the same ``keys`` (NULL is a key too).
+
+    ``order`` must be unique within the keys and ``block`` non-decreasing in it.
+    """
+    keys = list(keys)
+    staged = df.withColumn("__scan_block", block)
+    local = Window.partitionBy(*keys, "__scan_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = staged.groupBy(*keys, "__scan_block").agg(F.sum(value).alias("__scan_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("__scan_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*[F.col(c).alias(f"__scan_{c}") for c in keys], F.col("__scan_block").alias("__scan_of"),
+                        F.coalesce(F.sum("__scan_sum").over(earlier), F.lit(0.0)).alias("__scan_carry"))
+    same = F.col("__scan_block") == F.col("__scan_of")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"__scan_{c}"))
+    return (staged.withColumn("__scan_local", F.sum(value).over(local)).join(carry, same)
+            .withColumn(name, F.col("__scan_carry") + F.coalesce("__scan_local", F.lit(0.0)))
+            .select(*df.columns, name))

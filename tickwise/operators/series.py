@@ -71,6 +71,17 @@ def with_halo(indexed: DataFrame, halo: int, size: int = CHUNK_ROWS, idx: str =
     return own.unionByName(copies)
 
 
+def with_time_halo(rows: DataFrame, length_us: int, block_us: int = 3_600_000_000, ts: str = "ts") -> DataFrame:
+    """Add ``at`` (microseconds), ``chunk`` and ``halo``: rows of the last ``length_us`` before a chunk's end
+    appear again, flagged, in the next chunk, so a frame reaching ``length_us`` back fits into one chunk."""
+    if length_us > block_us:
+        raise ValueError("a frame must not be longer than a chunk")
+    rows = rows.withColumn("at", F.unix_micros(ts))
+    chunk, reached = (F.floor((F.col("at") + ahead) / block_us).cast("bigint") for ahead in (0, length_us))
+    return (rows.withColumn("chunk", F.explode(F.array_distinct(F.array(chunk, reached))))
+            .withColumn("halo", F.col("chunk") != chunk))
+
+
 def rolling(key: str = "symbol", idx: str = "idx", preceding: int = 0, following: int = 0):
     """A bounded row frame inside (key, chunk) partitions of :func:`with_halo` output."""
     return Window.partitionBy(key, "chunk").orderBy(idx).rowsBetween(-preceding, following)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.operators import bars, correlation, indicators, models, quality, reference, sketches, timing
+from tickwise.functions.decode import decode_messages
+from tickwise.operators import backfill, bars, correlation, indicators, models, quality, reference, sketches, timing
 from tickwise.plans.windowed import window_profit
-from tickwise.session import materialize
-from tickwise.sources.tables import read_symbols, read_ticks, read_watchlists
+from tickwise.session import materialize, new_work_dir
+from tickwise.sources.tables import read_messages, read_symbols, read_ticks, read_watchlists
 
 # The span the archive covers; bars outside it are flagged by validation.
 SPAN_START = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
@@ -161,6 +163,24 @@ def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.macd_signals(dedupe_ticks(spark, data_dir))
 
 
+def rolling_vwap_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each bar's close lies from its symbol's VWAP of the last 10 minutes."""
+    return indicators.rolling_vwap_deviation(dedupe_ticks(spark, data_dir))
+
+
+def asset_class_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price index per asset class, the yardstick for single symbols."""
+    return indicators.asset_class_index(dedupe_ticks(spark, data_dir), read_symbols(spark, data_dir))
+
+
+def archive_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the bars that the message log holds and the archive lacks; returns what was added."""
+    decoded = decode_messages(read_messages(spark, data_dir), keep=["timestamp"]).where(F.col("error").isNull())
+    additions = f"{new_work_dir(spark, 'archive-additions')}/ticks"
+    backfill.backfill(read_ticks(spark, data_dir), decoded.withColumnRenamed("timestamp", "arrival_ts"), additions)
+    return spark.read.parquet(additions)
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.max_drawdown(dedupe_ticks(spark, data_dir))
 

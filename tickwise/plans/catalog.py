@@ -76,6 +76,9 @@ def catalog() -> dict[str, Query]:
         "sma_crossover_signals": archive.sma_crossover_signals,
         "rsi_14": archive.rsi_14,
         "macd_signals": archive.macd_signals,
+        "rolling_vwap_deviation": archive.rolling_vwap_deviation,
+        "asset_class_index": archive.asset_class_index,
+        "archive_backfill_job": archive.archive_backfill_job,
         "max_drawdown": archive.max_drawdown,
         "volume_spikes": archive.volume_spikes,
         "return_correlation": archive.return_correlation,
@@ -88,6 +91,7 @@ def catalog() -> dict[str, Query]:
         "profit_job": jobs.profit_job,
         "volume_job": jobs.volume_job,
         "compacted_window_scores": jobs.compacted_window_scores,
+        "watchlist_alert_job": jobs.watchlist_alert_job,
         "event_time_volume_job": jobs.event_time_volume_job,
         "decode_quarantine_job": jobs.decode_quarantine_job,
         "land_ticks_job": jobs.land_ticks_job,

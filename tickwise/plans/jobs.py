@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.plans.feed import EXAMPLE_TOPICS
 from tickwise.schemas import LANDED_SCHEMA, MESSAGE_SCHEMA
 from tickwise.session import new_work_dir
-from tickwise.sources.tables import table_path
-from tickwise.streaming import jobs, sinks
+from tickwise.sources.tables import read_watchlists, table_path
+from tickwise.streaming import alerts, jobs, sinks
 from tickwise.streaming.changelog import latest_per_key, read_records
 from tickwise.streaming.sources import landed_stream
 
@@ -57,6 +57,14 @@ def compacted_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.window_scores(table.read())
 
 
+def watchlist_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watchlist entries whose price has moved 5 percent since they were added, with the tick that showed it."""
+    run = alerts.start_alerts(_messages(spark, data_dir), read_watchlists(spark, data_dir),
+                              new_work_dir(spark, "watchlist-alerts"), trigger=CATCH_UP)
+    run.await_all()
+    return alerts.read_alerts(spark, run.paths["alerts"])
+
+
 def event_time_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per closed bar-time window with a one-minute watermark, and the ticks that came too late for it."""
     run = jobs.start_event_time_volume(_messages(spark, data_dir), new_work_dir(spark, "event-time-volume"),
