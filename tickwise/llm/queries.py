@@ -109,8 +109,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, by a lexicon learned from the labelled documents outside the held-out third."""
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(3)) == 1
     docs = _texts(spark, data_dir)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    lexicon = toxicity.learn_lexicon(docs.where(~held_out).join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.session import materialize
+
 # Cyrillic and Greek letters that look like Latin ones.
 LOOK_ALIKES = dict(zip("асеіјорѕхуԁһԛԝвкмнтαεικνορτυχ", "aceijopsxydhqwbkmhtaeiknoptux"))
 # Digits and signs read as letters inside words.
@@ -33,7 +35,6 @@ DISGUISED = re.compile(r"(?<=[^\W\d_])[013457@$!]+(?=[^\W\d_])|(?<!\S)[013457@$]
 PREFIXES = range(4, 10)
 # Labelled documents used for learning, at most; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-LEXICON_ENTRIES = 20_000
 
 
 def fold(text: str | None) -> str:
@@ -122,23 +123,25 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return tuple(float(v) for v in w)
 
 
-def learn_lexicon(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexicon:
-    """Fit on ``labelled`` (doc_id, text, toxic 0/1), on about ``most`` documents if there are more.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexicon:
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1), on about ``most`` labels if there are more.
 
+    The labels are chosen before any text is read, so the chosen ids are few
+    whatever the size of the corpus; their texts are fetched and stored once.
     Without both labels the lexicon is empty and every score is low.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1))
-    share = min(1.0, most / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select(
-        F.col("text"), F.col("toxic").cast("int").alias("toxic"))
+    labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
+    share = min(1.0, most / max(labels.count(), 1))
+    few = (labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+           .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
+    chosen = materialize(docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "toxic"), "labelled-texts")
     totals = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic or not n_clean:
         return Lexicon({})
     counted = (chosen.mapInArrow(_counts, "entry string, toxic bigint, clean bigint").groupBy("entry")
                .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .where((F.col("toxic") >= 2) & (F.col("toxic") * n_clean > 5 * F.col("clean") * n_toxic))
-               .orderBy(F.desc("toxic"), "clean", "entry").limit(LEXICON_ENTRIES).collect())
+               .where((F.col("toxic") >= 2) & (F.col("toxic") * n_clean > 5 * F.col("clean") * n_toxic)).collect())
     lexicon = Lexicon(_select(counted, n_toxic, n_clean))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +153,7 @@ def learn_lexicon(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Lexico
 
     phrases = chosen.mapInArrow(found, "phrases array<string>, toxic int").select(F.explode("phrases").alias("p"), "toxic")
     harmless = (phrases.groupBy("p").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-                .where("toxic = 0 and n >= 3").orderBy(F.desc("n"), "p").limit(LEXICON_ENTRIES).collect())
+                .where("toxic = 0 and n >= 3").collect())
     lexicon = Lexicon(lexicon.weights, frozenset(r["p"] for r in harmless))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
