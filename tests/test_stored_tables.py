@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 from tickwise.operators import metrics, quality, timing
+from tickwise.plans import windowed
 from tickwise.schemas import LANDED_SCHEMA
 from tickwise.sources.tables import read_ticks
+from tickwise.streaming import sinks
 from tickwise.streaming.changelog import append_new_records, read_records
 from tickwise.streaming.merged_table import MergedTable, add_up
 
@@ -85,3 +87,22 @@ def test_valid_and_flagged_ticks_partition_the_archive(spark):
     assert quality.validate_ticks(valid, start, end).isEmpty()
     assert_same_rows(spark_rows(flagged), spark_rows(quality.validate_ticks(ticks, start, end)))
     assert valid.count() < ticks.count()
+
+
+def test_announcements_are_written_in_order(spark, scratch_dir):
+    returned = windowed.announce_leader(spark, data_dir("sf0.001"), f"{scratch_dir}/lines")
+    wanted = [r.line for r in returned.orderBy("window_end").collect()]
+    files = sorted(f for f in os.listdir(f"{scratch_dir}/lines") if f.startswith("part-"))
+    assert wanted == [line for f in files for line in open(f"{scratch_dir}/lines/{f}").read().splitlines()]
+    assert wanted[-1].startswith("Most Profitable stock: ")
+
+
+def test_one_folder_and_file_per_window(spark, scratch_dir):
+    scores = metrics.moving_avg_close(read_ticks(spark, data_dir("sf0.001"))).where("symbol = 'KRVX'").limit(20)
+    rows = scores.collect()
+    scores = spark.createDataFrame(rows, scores.schema)
+    sinks.write_window_text(sinks.window_lines(scores, "avg_close"), f"{scratch_dir}/text")
+    folders = sorted(f for f in os.listdir(f"{scratch_dir}/text") if "=" in f)
+    assert folders == sorted({r.window_end.strftime("window_end=%Y%m%dT%H%M%S") for r in rows})
+    for folder in folders:
+        assert len([f for f in os.listdir(f"{scratch_dir}/text/{folder}") if f.startswith("part-")]) == 1

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import leaders, metrics, windows
+from tickwise.session import materialize, new_work_dir
 from tickwise.sources.tables import read_ticks
+from tickwise.streaming import sinks
 
 
 def _ticks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -87,8 +89,11 @@ def leader_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.leader_share(top_profit_symbol(spark, data_dir))
 
 
-def announce_leader(spark: SparkSession, data_dir: str) -> DataFrame:
-    return leaders.announce(record_profit_symbol(spark, data_dir), leaders.PROFIT_LABEL)
+def announce_leader(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One line per window naming the record holder, written as text to ``path`` (a new folder if not given)."""
+    lines = materialize(leaders.announce(record_profit_symbol(spark, data_dir), leaders.PROFIT_LABEL), "announcements")
+    sinks.write_lines(lines, path or f"{new_work_dir(spark, 'announced')}/lines")
+    return lines
 
 
 def leader_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
