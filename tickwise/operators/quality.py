@@ -35,7 +35,7 @@ def _number(col: str):
     return F.when(~F.isnan(col), F.col(col))
 
 
-def _trimmed_upper(col: str):
+def trimmed_upper(col: str):
     return F.upper(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
@@ -58,7 +58,7 @@ def broken_rules(span_start: dt.datetime, span_end: dt.datetime):
         ("ts_outside_span", F.coalesce((F.col("ts") < F.lit(span_start)) | (F.col("ts") >= F.lit(span_end)),
                                        F.lit(False))),
         ("arrival_before_ts", F.coalesce(F.col("arrival_ts") < F.col("ts"), F.lit(False))),
-        ("bad_symbol", F.coalesce(F.col("symbol") != _trimmed_upper("symbol"), F.lit(False))),
+        ("bad_symbol", F.coalesce(F.col("symbol") != trimmed_upper("symbol"), F.lit(False))),
     ]
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
 
@@ -85,7 +85,7 @@ def symbol_variants(ticks: DataFrame, symbols: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("ticks")))
     unlisted = counts.join(listed, "symbol", "left_anti")
     canonical = listed.select(F.col("symbol").alias("listed_symbol"))
-    return (unlisted.join(canonical, _trimmed_upper("symbol") == F.col("listed_symbol"))
+    return (unlisted.join(canonical, trimmed_upper("symbol") == F.col("listed_symbol"))
             .select(F.col("symbol").alias("variant"), "listed_symbol", "ticks"))
 
 

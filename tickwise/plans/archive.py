@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_messages
-from tickwise.operators import backfill, bars, correlation, indicators, models, quality, reference, sketches, timing
-from tickwise.plans.windowed import window_profit
+from tickwise.operators import (backfill, backtest, bars, correlation, curation, indicators, models, quality, reference,
+                                sketches, timing)
+from tickwise.plans.windowed import top_volume_symbol, vwap_window, window_profit
 from tickwise.session import materialize, new_work_dir
 from tickwise.sources.tables import read_messages, read_symbols, read_ticks, read_watchlists
 
@@ -181,6 +182,22 @@ def archive_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(additions)
 
 
+def curated_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean bar archive: repaired ticks, one per listed symbol and time; rejected ticks are quarantined."""
+    clean, _ = curation.curate(read_ticks(spark, data_dir), read_symbols(spark, data_dir), SPAN_START, SPAN_END,
+                               new_work_dir(spark, "curated-bars"))
+    return clean
+
+
+def volume_pick_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade every window's most traded symbol on past data; the trade list and the final equity are written."""
+    folder = new_work_dir(spark, "volume-pick-backtest")
+    backtest.backtest_picks(top_volume_symbol(spark, data_dir), vwap_window(spark, data_dir)).write.parquet(f"{folder}/trades")
+    trades = spark.read.parquet(f"{folder}/trades")
+    backtest.final_equity(trades).coalesce(1).write.json(f"{folder}/final-equity")
+    return trades
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.max_drawdown(dedupe_ticks(spark, data_dir))
 

@@ -79,6 +79,8 @@ def catalog() -> dict[str, Query]:
         "rolling_vwap_deviation": archive.rolling_vwap_deviation,
         "asset_class_index": archive.asset_class_index,
         "archive_backfill_job": archive.archive_backfill_job,
+        "curated_bars_job": archive.curated_bars_job,
+        "volume_pick_backtest_job": archive.volume_pick_backtest_job,
         "max_drawdown": archive.max_drawdown,
         "volume_spikes": archive.volume_spikes,
         "return_correlation": archive.return_correlation,
