@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.conftest import data_dir
-from tickwise.llm import queries
+from tickwise.llm import licenses, queries
 from tickwise.llm.quality import fit_votes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -84,6 +84,26 @@ def test_license_labels(spark, folder):
         assert set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1
 
 
+def test_whole_license_texts(spark):
+    """Texts without their titles, cut or changed; single rare words or a missing key phrase give no label."""
+    texts = {x.label: x.notice for x in licenses.WHOLE}
+    mit = texts["mit"].split()
+    rows = {
+        "whole": (texts["mit"], ["mit"]), "inside": (f"made up words {texts['mit'].upper()} and more", ["mit"]),
+        "changed": (" ".join("it" if w == "software" else w for w in mit), ["mit"]),
+        "no key phrase": (" ".join(mit[20:]), []), "key phrase alone": (" ".join(mit[:13]), None),
+        "shuffled": (" ".join(sorted(mit)), []), "two": (f"{texts['zlib']} {texts['bsd']} {texts['zlib']}", ["bsd", "zlib"]),
+        "begun before": (" ".join(texts["bsd"].split()[15:]), ["bsd"]), "null": (None, []), "empty": ("", []),
+    }
+    docs = spark.createDataFrame([(name, text, 1) for name, (text, _) in rows.items()], "name string, text string, license int")
+    found = {r["name"]: r["license_"] for r in licenses.scan_licenses(docs).collect()}
+    for name, (_, labels) in rows.items():
+        assert labels is None or found[name]["labels"] == labels, name
+    assert found["whole"]["score"] == found["inside"]["score"] == found["two"]["score"] == 1
+    assert 0.9 < found["changed"]["score"] < 1 and found["null"]["score"] == 0
+    assert licenses.scan_licenses(docs.limit(0)).isEmpty()
+
+
 def test_quality_measures(spark, folder):
     wanted = []
     for doc, text in whole_table(spark, folder, "documents"):
