@@ -6,10 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tickwise.llm import licenses, queries
 from tickwise.llm.quality import fit_votes
+from tickwise.llm.sharding import shard_evenly
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -133,6 +135,23 @@ def test_sized_shards(spark, folder):
         assert len(loads) == 40 and max(loads.values()) - min(loads.values()) <= 0.05 * sum(loads.values()) / 40
 
 
+@pytest.mark.parametrize("n_ranges", [4, 256])
+def test_copies_share_a_shard(spark, n_ranges):
+    """Only groups at a shard's border are cut, however large their texts are and however full a range is."""
+    groups = [(g, 1 + g % 40, 7000 if g % 50 == 0 else 100 + g % 90) for g in range(600)] + [(600, 9000, 100)]
+    rows = [(g, size, i) for g, copies, size in groups for i in range(copies)]
+    records = spark.createDataFrame(rows, "g int, size long, i int").select(
+        "g", "size", F.xxhash64("g").alias("group_hash"), F.xxhash64("g", "i").alias("own_hash"))
+    loads, shards, slots = Counter(), defaultdict(set), defaultdict(list)
+    for r in shard_evenly(records, 8, n_ranges).collect():
+        loads[r["shard"]] += r["size"]
+        shards[r["g"]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and sum(map(len, slots.values())) == len(rows)
+    assert max(loads.values()) - min(loads.values()) <= 0.02 * sum(loads.values()) / 8
+    assert sum(len(s) - 1 for s in shards.values()) <= 7
+
+
 def test_votes_recover_rule_accuracies():
     """Three good rules outvote one that guesses."""
     model = fit_votes([((1, 1, 1, 1), 400), ((1, 1, 1, -1), 400), ((-1, -1, -1, 1), 100), ((-1, -1, -1, -1), 100)],

@@ -9,13 +9,14 @@ totals give every record its place on one line of bytes, which is cut into
 the shards.
 
 A record that is large against a shard would spoil the cut, so the few
-records above one percent of a shard are placed first, the largest into the
-emptiest shard, and the line fills up what they leave.
+records above one percent of a shard are placed first, copies together and the
+largest groups into the emptiest shards, and the line fills up what they leave.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tickwise.session import materialize
 
 RANGES = 256
 SAMPLES_PER_RANGE = 40
+PIECES = 16  # of an overfull range
 LARGE_PART = 100  # a record of over 1/100 of a shard is large: under 100 of them per shard
 
 
@@ -38,15 +40,25 @@ def _room(loads: list[int], total: int) -> list[int]:
     return [max(0, level - x) for x in loads]
 
 
-def _place_large(large: DataFrame, n_shards: int) -> tuple[list[tuple], list[int], list[int]]:
-    """Largest first into the emptiest shard: (row, shard, slot), bytes and records per shard."""
+def _place_large(large: DataFrame, n_shards: int, fair: float) -> tuple[list[tuple], list[int], list[int]]:
+    """Largest groups first into the emptiest shard: (row, shard, slot), bytes and records per shard.
+
+    A group is cut only if no shard has room for it below its ``fair`` size.
+    """
+    groups: dict[int, list] = defaultdict(list)
+    for r in large.select("row", "size", "group_hash").orderBy("row").collect():
+        groups[r["group_hash"]].append(r)
     heap, loads, counts, placed = [(0, s) for s in range(n_shards)], [0] * n_shards, [0] * n_shards, []
-    for r in large.select("row", "size").orderBy(F.desc("size"), "row").collect():
-        _, s = heapq.heappop(heap)
-        placed.append((r["row"], s, counts[s]))
-        loads[s] += r["size"]
-        counts[s] += 1
-        heapq.heappush(heap, (loads[s], s))
+    for _, rows in sorted(groups.items(), key=lambda g: (-sum(r["size"] for r in g[1]), g[0])):
+        while rows:
+            _, s = heapq.heappop(heap)
+            room = max(1, int((fair - loads[s]) // rows[0]["size"]))
+            for r in rows[:room]:
+                placed.append((r["row"], s, counts[s]))
+                loads[s] += r["size"]
+                counts[s] += 1
+            rows = rows[room:]
+            heapq.heappush(heap, (loads[s], s))
     return placed, loads, counts
 
 
@@ -68,8 +80,8 @@ def shard_evenly(records: DataFrame, n_shards: int, n_ranges: int = RANGES) -> D
 
     ``records`` has a positive ``size`` and two hashes: ``group_hash`` (equal
     for records to keep together where sizes allow) and ``own_hash``.  The
-    names ``row``, ``key``, ``part`` and ``sub`` are used inside and must be
-    free.  Repeated rows are separate records.  An empty table stays empty.
+    names ``row``, ``key``, ``part``, ``sub`` and ``bounds`` are used inside and
+    must be free.  Repeated rows are separate records.  An empty table stays empty.
     """
     low = (1 << 24) - 1
     rows = materialize(records.withColumns({
@@ -78,7 +90,7 @@ def shard_evenly(records: DataFrame, n_shards: int, n_ranges: int = RANGES) -> D
         "shard-keys")
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     is_large = F.col("size") * (LARGE_PART * n_shards) > total
-    placed, loads, counts = _place_large(rows.where(is_large), n_shards)
+    placed, loads, counts = _place_large(rows.where(is_large), n_shards, total / n_shards)
     light, light_total = rows.where(~is_large), total - sum(loads)
 
     # Size-weighted sample: a record is drawn with a probability in proportion to its size.
@@ -90,12 +102,15 @@ def shard_evenly(records: DataFrame, n_shards: int, n_ranges: int = RANGES) -> D
     splitters = sorted(set(splitters))
     ranged = light.withColumn("part", _at_or_below(splitters, F.col("key")))
 
-    # Overfull ranges are cut again by the id's hash.
+    # Overfull ranges are cut again at finer quantiles of their keys, so copies stay side by side.
     sizes = ranged.groupBy("part").agg(F.sum("size").alias("part_size"))
-    fair = max(1, 2 * light_total // n_ranges)
-    pieces = sizes.select("part", F.ceil(F.col("part_size") / fair).alias("pieces"))
-    ranged = materialize(ranged.join(F.broadcast(pieces), "part").withColumn(
-        "sub", F.pmod(F.xxhash64("own_hash"), F.col("pieces"))).drop("pieces"), "shard-ranges")
+    overfull = sizes.where(F.col("part_size") * n_ranges > 2 * light_total).select("part")
+    finer = (ranged.join(F.broadcast(overfull), "part")
+             .where(draw * max(light_total, 1) < F.col("size") * wanted * PIECES).groupBy("part")
+             .agg(F.percentile_approx("key", [i / PIECES for i in range(1, PIECES)], 100 * PIECES).alias("bounds")))
+    below = F.size(F.filter("bounds", lambda b: b <= F.col("key")))
+    ranged = materialize(ranged.join(F.broadcast(finer), "part", "left").withColumn(
+        "sub", F.when(F.col("bounds").isNull(), 0).otherwise(below)).drop("bounds"), "shard-ranges")
 
     ends, filled = [], 0
     for room in _room(loads, light_total)[:-1]:
