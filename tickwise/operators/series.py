@@ -33,6 +33,22 @@ def valid_close(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("close").isNotNull() & ~F.isnan("close") & (F.col("close") > 0))
 
 
+def clean_bars(bars: DataFrame, size: int = CHUNK_ROWS) -> DataFrame:
+    """Bars with a positive, finite close, without misprints.
+
+    A misprint's close is above twice, or below half, both neighbouring closes
+    of its symbol; a symbol's first and last bar stay.
+    """
+    indexed = sequence_index(valid_close(bars).where(F.col("close") < float("inf")))
+    own, before, after = (F.floor((F.col("idx") + near) / size).cast("bigint") for near in (0, -1, 1))
+    chunks = indexed.withColumn("chunk", F.explode(F.array_distinct(F.array(own, before, after)))).withColumn("own", own)
+    order = Window.partitionBy("symbol", "chunk").orderBy("idx")
+    chunks = chunks.withColumn("last", F.lag("close").over(order)).withColumn("next", F.lead("close").over(order))
+    misprint = ((F.col("close") > 2 * F.greatest("last", "next")) | (F.col("close") < F.least("last", "next") / 2))
+    inner = F.col("last").isNotNull() & F.col("next").isNotNull()
+    return chunks.where((F.col("chunk") == F.col("own")) & ~(inner & misprint)).select(bars.columns)
+
+
 def sequence_index(bars: DataFrame, key: str = "symbol", ts: str = "ts", block: str = "hour",
                    name: str = "idx") -> DataFrame:
     """Add ``name``: the 0-based position of each row in its key's ``ts`` order.
@@ -71,13 +87,16 @@ def with_halo(indexed: DataFrame, halo: int, size: int = CHUNK_ROWS, idx: str =
     return own.unionByName(copies)
 
 
-def with_time_halo(rows: DataFrame, length_us: int, block_us: int = 3_600_000_000, ts: str = "ts") -> DataFrame:
+def with_time_halo(rows: DataFrame, length_us: int, block_us: int = 3_600_000_000, ts: str = "ts",
+                   ahead: bool = False) -> DataFrame:
     """Add ``at`` (microseconds), ``chunk`` and ``halo``: rows of the last ``length_us`` before a chunk's end
-    appear again, flagged, in the next chunk, so a frame reaching ``length_us`` back fits into one chunk."""
+    appear again, flagged, in the next chunk, so a frame reaching ``length_us`` back fits into one chunk.
+    With ``ahead``, the first rows of a chunk appear in the one before, for frames that reach forward."""
     if length_us > block_us:
         raise ValueError("a frame must not be longer than a chunk")
     rows = rows.withColumn("at", F.unix_micros(ts))
-    chunk, reached = (F.floor((F.col("at") + ahead) / block_us).cast("bigint") for ahead in (0, length_us))
+    reach = -length_us if ahead else length_us
+    chunk, reached = (F.floor((F.col("at") + moved) / block_us).cast("bigint") for moved in (0, reach))
     return (rows.withColumn("chunk", F.explode(F.array_distinct(F.array(chunk, reached))))
             .withColumn("halo", F.col("chunk") != chunk))
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.decode import decode_messages
 from tickwise.operators import (backfill, backtest, bars, correlation, curation, indicators, models, quality, reference,
-                                sketches, timing)
+                                replay, rereads, series, sketches, studies, thinning, timing)
 from tickwise.plans.windowed import top_volume_symbol, vwap_window, window_profit
 from tickwise.session import materialize, new_work_dir
-from tickwise.sources.tables import read_messages, read_symbols, read_ticks, read_watchlists
+from tickwise.sources.tables import read_consumer_offsets, read_messages, read_symbols, read_ticks, read_watchlists
+from tickwise.sources.versioned import VersionedTable
 
 # The span the archive covers; bars outside it are flagged by validation.
 SPAN_START = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
@@ -27,11 +28,13 @@ def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_ticks(read_ticks(spark, data_dir))
 
 
-def validate_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks that break a rule go to a quarantine table, which is returned; the others to a table of valid ticks."""
+def validate_ticks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ticks that break a rule go to ``folder``/quarantine, which is returned; the others to ``folder``/valid."""
+    folder = folder or new_work_dir(spark, "validated-ticks")
     valid, flagged = quality.split_valid(read_ticks(spark, data_dir), SPAN_START, SPAN_END)
-    materialize(valid, "valid-ticks")
-    return materialize(flagged, "quarantined-ticks")
+    valid.write.parquet(f"{folder}/valid")
+    flagged.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +99,16 @@ def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.late_tick_report(read_ticks(spark, data_dir))
 
 
-def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window profits changed by late ticks; the changes are also applied to the scores of the cut-off time."""
+def late_window_corrections(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
+    """Window profits changed by late ticks, which are also put into the versioned table of scores at ``scores_path``.
+
+    If that table doesn't exist yet, it starts with the scores of the cut-off time.
+    """
     ticks = read_ticks(spark, data_dir)
     changes = materialize(timing.late_window_corrections(ticks, CORRECTION_CUTOFF), "window-corrections")
-    materialize(timing.upsert_window_scores(timing.scores_at(ticks, CORRECTION_CUTOFF), changes), "window-scores")
+    scores = VersionedTable(spark, scores_path or new_work_dir(spark, "window-scores"))
+    stored = scores.read() if scores.latest()[0] else timing.scores_at(ticks, CORRECTION_CUTOFF)
+    scores.publish(timing.upsert_window_scores(stored, changes))
     return changes
 
 
@@ -198,6 +206,62 @@ def volume_pick_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades
 
 
+def archive_thinning_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep the last week's bars, merge those of the week before per 10 minutes and older ones per day.
+
+    The thinned archive is published in one step as a new version of the table at ``path``.
+    """
+    archive = VersionedTable(spark, path or new_work_dir(spark, "thinned-archive"))
+    return archive.publish(thinning.thin(thinning.single_bars(dedupe_ticks(spark, data_dir)), AS_OF))
+
+
+def reread_repair_job(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
+    """Windows whose profit counts messages twice since the profit reader was set back; the stored scores are put right.
+
+    The scores lie in a versioned table at ``scores_path``; if it doesn't
+    exist yet, it starts with what the reader had computed.
+    """
+    decoded = decode_messages(read_messages(spark, data_dir), keep=["topic", "partition", "offset", "timestamp"])
+    ticks = decoded.where(F.col("error").isNull()).withColumnRenamed("timestamp", "arrival_ts")
+    commits = read_consumer_offsets(spark, data_dir).where(F.col("group_id") == "profit-reader")
+    windows = materialize(rereads.profits_as_read(ticks, commits), "profits-as-read")
+    wrong = windows.where(F.col("reads") > F.col("ticks"))
+    scores = VersionedTable(spark, scores_path or new_work_dir(spark, "profit-scores"))
+    if not scores.latest()[0]:
+        scores.publish(windows.select("window_start", "window_end", "symbol", F.col("wrong_profit").alias("profit")))
+    rereads.repair_scores(scores, wrong)
+    return wrong
+
+
+def archive_replay_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The archive as messages of the topic ``bars.replay``; what can't be sent lies in ``folder``/unsent."""
+    messages, _ = replay.replay(read_ticks(spark, data_dir), "bars.replay", folder or new_work_dir(spark, "replay"))
+    return messages.select("key", "value", "timestamp")
+
+
+def _clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(series.clean_bars(dedupe_ticks(spark, data_dir).select("symbol", "ts", "open", "close")), "clean-bars")
+
+
+def sma_length_search_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Gain of every pair of moving-average lengths per symbol; the best pairs go to ``folder``/best."""
+    folder = folder or new_work_dir(spark, "sma-lengths")
+    studies.sma_length_search(_clean_bars(spark, data_dir)).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    studies.best_lengths(pairs).write.parquet(f"{folder}/best")
+    return pairs
+
+
+def volume_trend_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do prices that move on exceptional volume keep moving that way more often than others?"""
+    return studies.volume_trend_study(_clean_bars(spark, data_dir), volume_spikes(spark, data_dir))
+
+
+def watchlist_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each watchlist may lose in a bad hour, judged by the past hours of its symbols."""
+    return studies.watchlist_risk(_clean_bars(spark, data_dir), read_watchlists(spark, data_dir), AS_OF)
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.max_drawdown(dedupe_ticks(spark, data_dir))
 

@@ -81,6 +81,12 @@ def catalog() -> dict[str, Query]:
         "archive_backfill_job": archive.archive_backfill_job,
         "curated_bars_job": archive.curated_bars_job,
         "volume_pick_backtest_job": archive.volume_pick_backtest_job,
+        "archive_thinning_job": archive.archive_thinning_job,
+        "reread_repair_job": archive.reread_repair_job,
+        "archive_replay_job": archive.archive_replay_job,
+        "sma_length_search_job": archive.sma_length_search_job,
+        "volume_trend_study_job": archive.volume_trend_study_job,
+        "watchlist_risk_job": archive.watchlist_risk_job,
         "max_drawdown": archive.max_drawdown,
         "volume_spikes": archive.volume_spikes,
         "return_correlation": archive.return_correlation,
