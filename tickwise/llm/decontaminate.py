@@ -9,6 +9,8 @@ counts once it lies inside the document and all its words are equal.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,34 +39,16 @@ def _windows(items: DataFrame, window: int) -> DataFrame:
         "shingle", F.least(F.size("words"), F.lit(SHINGLE)))
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_SHINGLES else df
-
-
-def _exploded(docs: DataFrame, size: int) -> DataFrame:
-    return docs.select("doc_id", "text_hash", "words", F.posexplode(_shingles(F.col("words"), size)).alias("at", "hash"))
-
-
-def _anchors(split: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Per window its rarest shingle and the shingle's place in it; windows with an absent shingle go."""
-    parts = [windows.where(F.col("shingle") == k).select("*", F.posexplode(_shingles(F.col("words"), k))
-                                                         .alias("lead", "hash")) for k in sizes]
-    shingles = parts[0]
-    for part in parts[1:]:
-        shingles = shingles.unionByName(part)
-    shingles = materialize(shingles, "benchmark-shingles")
-    wanted = shingles.select("shingle", "hash").distinct()
-    rows = wanted.count()
-    counts = None
-    for k in sizes:
-        of_size = wanted.where(F.col("shingle") == k).select("shingle", F.col("hash").alias("wanted"))
-        found = (_exploded(split, k).select("hash").join(_small(of_size, rows), F.col("hash") == F.col("wanted"))
-                 .groupBy("shingle", "hash").count())
-        counts = found if counts is None else counts.unionByName(found)
-    rarest = (shingles.join(counts, ["shingle", "hash"], "left")
-              .groupBy("item_id", "words", "shingle")
-              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "lead", "hash")).alias("a")))
-    return rarest.where("a.n > 0").select("item_id", "words", "shingle", "a.lead", "a.hash")
+def _occurrences(docs: DataFrame, wanted: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every place (``at``) where ``docs`` hold a ``wanted`` (shingle, hash); words stay behind, only numbers go on."""
+    # The words come out of a one-element generator, so they are split once, not once per size.
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        F.explode(F.array(plain_words(F.col("text")))).alias("words"))
+    by_size = words.select("doc_id", "text_hash", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("shingle"), _shingles(F.col("words"), k).alias("hashes")) for k in sizes])).alias("s"))
+    placed = by_size.select("doc_id", "text_hash", "s.shingle", F.posexplode("s.hashes").alias("at", "hash"))
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_SHINGLES else wanted
+    return placed.join(few, ["shingle", "hash"])
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -73,32 +57,44 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     Returns one row per distinct (doc_id, text) with a hit: ``doc_id``,
     ``text_hash`` (xxhash64 of the text), ``n_hit`` (words inside any
     occurrence) and ``items`` (ids of the items found).  NULL and empty texts
-    on either side have no words and match nothing.
+    on either side have no words and match nothing.  Texts of any length are
+    read whole, twice: to find shingles, and to check the words of those with
+    a possible hit.
     """
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("words"))
     windows = _windows(items, window)
     # At least one size, so that empty benchmarks keep the plan and its schema.
     sizes = sorted(r[0] for r in windows.select("shingle").distinct().collect()) or [SHINGLE]
-    anchors = materialize(_anchors(split, windows, sizes), "benchmark-anchors")
-    rows = anchors.count()
-    found = None
-    for k in sizes:
-        keys = anchors.where(F.col("shingle") == k).select(
-            F.col("hash").alias("wanted"), "lead", F.col("words").alias("window"), "item_id")
-        start, length = F.col("at") - F.col("lead"), F.size("window")
-        hits = (_exploded(split, k).join(_small(keys, rows), F.col("hash") == F.col("wanted"))
-                .where((start >= 0) & (start + length <= F.size("words")))
-                .where(F.slice(F.col("words"), F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
-                .select("doc_id", "text_hash", start.alias("start"), (start + length).alias("end"), "item_id"))
-        found = hits if found is None else found.unionByName(hits)
-    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    parts = [windows.where(F.col("shingle") == k).select(
+        "item_id", F.array_join("words", " ").alias("window"), F.size("words").alias("length"), "shingle",
+        F.posexplode(_shingles(F.col("words"), k)).alias("lead", "hash")) for k in sizes]
+    shingles = materialize(reduce(DataFrame.unionByName, parts), "benchmark-shingles")
+    found = materialize(_occurrences(docs, shingles.select("shingle", "hash").distinct(), sizes), "shingle-places")
+    # A window is looked up by its rarest shingle; one with an absent shingle occurs nowhere.
+    counts = found.groupBy("shingle", "hash").count()
+    anchors = (shingles.join(counts, ["shingle", "hash"], "left").groupBy("item_id", "window", "length", "shingle")
+               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "lead", "hash")).alias("a")).where("a.n > 0")
+               .select("item_id", "window", "length", "shingle", "a.lead", "a.hash"))
+    start = F.col("at") - F.col("lead")
+    possible = materialize(
+        found.join(anchors, ["shingle", "hash"]).where(start >= 0)
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("h"))
+        .agg(F.collect_set(F.struct(start.alias("start"), (start + F.col("length")).alias("end"), "window", "item_id"))
+             .alias("possible")), "possible-hits")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
+        possible, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("h")))
+    words = texts.select("doc_id", "text_hash", "possible", F.explode(F.array(plain_words(F.col("text")))).alias("words"))
+    hits = F.filter("possible", lambda p: F.array_join(
+        F.slice("words", p["start"] + 1, p["end"] - p["start"]), " ") == p["window"])
+    hits = words.select("doc_id", "text_hash", F.explode(F.array(hits)).alias("hits")).where(F.size("hits") > 0)
+    spans = F.array_sort(F.array_distinct(F.transform("hits", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))))
     covered = F.aggregate(
         spans, F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n")),
         lambda acc, s: F.struct(
             F.greatest(acc["upto"], s["end"]).alias("upto"),
             (acc["n"] + F.greatest(s["end"] - F.greatest(s["start"], acc["upto"]), F.lit(0))).alias("n")),
         lambda acc: acc["n"])
-    return found.groupBy("doc_id", "text_hash").agg(covered.alias("n_hit"), F.collect_set("item_id").alias("items"))
+    return hits.select("doc_id", "text_hash", covered.alias("n_hit"), F.array_distinct("hits.item_id").alias("items")
+                       ).dropDuplicates(["doc_id", "text_hash"])
 
 
 def contaminated(n_hit: Column, n_words: Column) -> Column:

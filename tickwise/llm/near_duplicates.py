@@ -159,11 +159,12 @@ def _search_bins(table: pa.Table) -> pa.Table:
 
 
 def _compare_blocks(table: pa.Table) -> pa.Table:
-    """Links between the rest of other blocks (``rest``) and the members of one block."""
+    """Links between the rest of other blocks (``rest``) and one block: one for each chain of its members."""
     classes, rest = table.column("class").to_numpy(), table.column("rest").to_numpy(zero_copy_only=False)
+    chains = table.column("chain").to_numpy()
     index, members, pairs = _Sets(_arrays(table)), np.flatnonzero(~rest), []
     for x in np.flatnonzero(rest) if len(members) else []:
-        pairs += [(classes[x], classes[y]) for y in index.linked(x, members)]
+        pairs += [(classes[x], chain) for chain in np.unique(chains[index.linked(x, members)])]
     return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
 
@@ -188,11 +189,14 @@ def _links(families: DataFrame, block: int) -> DataFrame:
     rest = (found.join(large.select(F.col("class").alias("a"), "shingles", "blocks"), "a").join(hubs, "b", "left_anti")
             .withColumn("chunk", F.pmod(F.xxhash64("a", F.lit(1)), F.col("blocks"))))
     targets = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("to")
-    visitors = rest.select("family", "chunk", F.col("a").alias("class"), "shingles", F.lit(True).alias("rest"), "block",
+    visitors = rest.select("family", "chunk", F.col("a").alias("class"), F.col("b").alias("chain"), "shingles",
+                           F.lit(True).alias("rest"), "block",
                            targets).where("to != block").drop("block")
     chunks = rest.select("family", "chunk").distinct()
-    members = large.withColumn("to", in_block).join(chunks, "family").select(
-        "family", "chunk", "class", "shingles", F.lit(False).alias("rest"), "to")
+    # The hub lies in every block and starts a chain in each: itself.
+    chain_of = found.select(F.col("a").alias("class"), F.col("b").alias("chain")).distinct()
+    members = large.withColumn("to", in_block).join(chunks, "family").join(chain_of, "class").select(
+        "family", "chunk", "class", "chain", "shingles", F.lit(False).alias("rest"), "to")
     across = visitors.unionByName(members).groupBy("family", "chunk", "to").applyInArrow(
         _compare_blocks, "a bigint, b bigint")
     return found.select("a", "b").union(across)

@@ -1,18 +1,20 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-The search sorts buckets of text positions, coarse buckets first, as
-suffix-array construction by bucket refinement does, but keeps only what can
-still repeat:
+The search refines buckets of text positions, as suffix-array construction by
+bucket pointers does, but keeps only what can still repeat:
 
 1. Every string of ``length`` bytes falls into the bucket of its smallest
    100-byte gram.  Neighbouring strings share that gram, so a text needs one
    row per run of them, about one for 150 bytes.
-2. Buckets with a single run are settled.  The others are refined by the hash
-   of the whole string, put together from the sums that the grams used.
+2. Buckets with a single run are settled.  In the others, positions start in
+   the bucket of their own gram.  Each is then sorted by its bucket and the
+   bucket at the offset where its gram ends, which gives buckets of strings
+   twice as long; these serve the next step in turn, until strings have
+   ``length`` bytes.
 3. Strings that still share a bucket repeat; the bytes they cover are removed.
 
-The strings of a bucket with very many runs are dealt to several tasks by
-their hash, so that no task receives such a bucket whole.
+A bucket with very many runs is never put into one task: its strings are
+counted by their hashes, which Spark combines before it shuffles them.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from tickwise.session import materialize
 
 LENGTH = 400
 GRAM = 100
-# Runs of one bucket that a single task may receive.
+# Runs of one bucket up to which it is refined in one task.
 BUCKET_RUNS = 1000
+# Rows of two numbers that are sent to every executor (16 MB).
 BROADCAST_ROWS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -91,6 +94,31 @@ def runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return bucket, first, last, np.add.reduceat((inside == np.repeat(bucket, sizes)).astype(np.int64), ends - sizes)
 
 
+def refine_buckets(grams: list[np.ndarray], length: int) -> list[np.ndarray]:
+    """For each run the starts of its strings of ``length`` bytes that occur more than once in all runs.
+
+    ``grams`` holds the hashes of all grams of each run.
+    """
+    ends = np.cumsum([len(g) for g in grams])
+    left = np.repeat(ends, [len(g) for g in grams]) - np.arange(ends[-1])
+    size, live = min(GRAM, length), np.arange(ends[-1])
+    keys = np.concatenate(grams)
+    while True:
+        _, bucket, members = np.unique(keys, return_inverse=True, return_counts=True)
+        shared = members[bucket] > 1
+        live, bucket = live[shared], bucket[shared]
+        if size == length:
+            return [found - start for found, start in zip(
+                np.split(live, np.searchsorted(live, ends[:-1])), [0, *ends[:-1]])]
+        buckets = np.full(len(left), -1)  # -1: settled
+        buckets[live] = bucket
+        step = min(size, length - size)
+        live = live[left[live] > step]
+        live = live[buckets[live + step] >= 0]
+        keys = buckets[live] * len(members) + buckets[live + step]
+        size += step
+
+
 def _bytes(text) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)
 
@@ -152,10 +180,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_runs: int = BUC
         .join(few_buckets(shared), "bucket"), "runs")
 
     def refine(table: pa.Table) -> pa.Table:
-        hashes = [string_hashes(np.frombuffer(r.as_py(), np.uint8), (length,))[0] for r in table.column("run")]
-        _, name, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        again = np.split(count[name] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-        starts = [at + np.flatnonzero(a) for at, a in zip(table.column("at").to_pylist(), again)]
+        grams = [string_hashes(np.frombuffer(r.as_py(), np.uint8), (min(GRAM, length),))[0] for r in table.column("run")]
+        starts = [at + again for at, again in zip(table.column("at").to_pylist(), refine_buckets(grams, length))]
         return pa.table({"doc_id": table.column("doc_id"), "text_hash": table.column("text_hash"),
                          "spans": _as_spans([_spans(s, length) for s in starts])})
 
@@ -164,35 +190,30 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_runs: int = BUC
     usual = (open_runs.where(F.col("n") <= bucket_runs).withColumn("bin", F.pmod("bucket", F.lit(bins)))
              .groupBy("bin").applyInArrow(refine, schema).select("doc_id", "text_hash", F.explode("spans").alias("span")))
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The strings of each run, dealt by their hash to ``shares`` tasks."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text_hash, bucket, at, run, shares in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = string_hashes(np.frombuffer(run, np.uint8), (length,))[0]
-                share = (hashes >> np.uint64(20)) % np.uint64(shares)
-                for one in np.unique(share):
-                    where = np.flatnonzero(share == one)
-                    rows.append((doc_id, text_hash, bucket, int(one), at + where, hashes[where].view(np.int64)))
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.list_(pa.int64())] * 2)],
-                ["doc_id", "text_hash", "bucket", "share", "starts", "hashes"])
-
-    def refine_share(table: pa.Table) -> pa.Table:
-        hashes = [h.values.to_numpy() for h in table.column("hashes")]
-        _, name, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        again = np.split(count[name] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-        spans = [_spans(s.values.to_numpy()[a], length) for s, a in zip(table.column("starts"), again)]
-        return pa.table({"doc_id": table.column("doc_id"), "text_hash": table.column("text_hash"),
-                         "spans": _as_spans(spans)})
+            hashes = [string_hashes(np.frombuffer(r.as_py(), np.uint8), (length,))[0] for r in batch.column(0)]
+            if hashes:
+                found, times = np.unique(np.concatenate(hashes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["string", "times"])
 
-    hot = (open_runs.where(F.col("n") > bucket_runs)
-           .select("doc_id", "text_hash", "bucket", "at", "run", F.ceil(F.col("n") / bucket_runs).alias("shares"))
-           .mapInArrow(dealt, "doc_id bigint, text_hash bigint, bucket bigint, share bigint, starts array<bigint>, "
-                              "hashes array<bigint>")
-           .groupBy("bucket", "share").applyInArrow(refine_share, schema)
-           .select("doc_id", "text_hash", F.explode("spans").alias("span")))
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text_hash, at, run in zip(*(c.to_pylist() for c in batch.columns)):
+                found = string_hashes(np.frombuffer(run, np.uint8), (length,))[0].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id] * len(found), pa.int64()), pa.array([text_hash] * len(found), pa.int64()),
+                     pa.array(at + np.arange(len(found))), pa.array(found)], ["doc_id", "text_hash", "start", "string"])
+
+    crowded = open_runs.where(F.col("n") > bucket_runs)
+    again = materialize(crowded.select("run").mapInArrow(counted, "string bigint, times bigint").groupBy("string")
+                        .agg(F.sum("times").alias("times")).where("times > 1").select("string"), "repeated-strings")
+    # Strings that start within ``length`` bytes of each other overlap, so each such block has one span.
+    hot = (crowded.select("doc_id", "text_hash", "at", "run")
+           .mapInArrow(placed, "doc_id bigint, text_hash bigint, start bigint, string bigint").join(again, "string")
+           .groupBy("doc_id", "text_hash", F.floor(F.col("start") / length))
+           .agg(F.struct(F.min("start").alias("start"), (F.max("start") + length).alias("stop")).alias("span"))
+           .select("doc_id", "text_hash", "span"))
 
     merged = F.aggregate(
         F.array_sort(F.collect_list("span")), F.array().cast(f"array<{SPAN}>"),
@@ -215,7 +236,6 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     (the remaining bytes).  NULL and empty texts keep nothing and lose nothing.
     """
     spans = materialize(repeated_spans(docs, length), "spans").withColumnsRenamed({"doc_id": "id", "text_hash": "h"})
-    spans = F.broadcast(spans) if spans.count() <= BROADCAST_ROWS else spans
     found = docs.select("doc_id", "text").join(
         spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("h")), "left")
 
