@@ -80,8 +80,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
         .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("h"))
         .agg(F.collect_set(F.struct(start.alias("start"), (start + F.col("length")).alias("end"), "window", "item_id"))
              .alias("possible")), "possible-hits")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(
-        possible, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("h")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("h"))
+    # Two numbers for each document pick the texts to check, so the others are not shuffled.
+    ids = possible.select("id", "h")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_SHINGLES else ids
+    texts = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(ids, same, "left_semi")
+             .join(possible, same))
     words = texts.select("doc_id", "text_hash", "possible", F.explode(F.array(plain_words(F.col("text")))).alias("words"))
     hits = F.filter("possible", lambda p: F.array_join(
         F.slice("words", p["start"] + 1, p["end"] - p["start"]), " ") == p["window"])
