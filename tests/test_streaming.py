@@ -52,6 +52,19 @@ def test_profit_job_equals_batch_over_several_batches(spark, split_log, scratch_
     assert announced.where(~F.col("line").startswith("Most Profitable stock: ")).count() == 0
 
 
+def test_moving_average_job_sends_only_the_shown_messages_to_the_console(spark, split_log, scratch_dir, capsys):
+    _check_message_preview(jobs.start_analysis(landed_stream(spark, split_log), 1, scratch_dir, trigger=CATCH_UP, preview_rows=3),
+                           capsys, 3)
+
+
+def _check_message_preview(run, capsys, rows):
+    run.await_all()
+    shown = [line for line in capsys.readouterr().out.splitlines() if '"priceData"' in line]
+    assert len(shown) == rows
+    # Spark's own console sink would collect whole batches.
+    assert not any("ConsoleTable" in query.lastProgress.sink.description for query in run.queries)
+
+
 def test_volume_job_restart_adds_nothing(spark, split_log, scratch_dir):
     first = jobs.start_analysis(landed_stream(spark, split_log, max_files_per_trigger=2), 3, scratch_dir,
                                 trigger=CATCH_UP)

@@ -222,8 +222,9 @@ def start_analysis(messages: DataFrame, analysis: Analysis | int, work_dir: str,
               .option("checkpointLocation", f"{paths['checkpoint']}/analysis"))
     queries = [_trigger(writer, trigger).queryName(f"{analysis.name}-{work_dir.rsplit('/', 1)[-1]}").start()]
     if preview_rows:
+        # Spark's console sink would send every row of a batch to the driver to show a few.
         preview = (messages.select(message_text("value").alias("value")).writeStream
-                   .format("console").option("numRows", preview_rows).option("truncate", "false")
+                   .foreachBatch(lambda batch, batch_id: sinks.preview(batch, preview_rows))
                    .option("checkpointLocation", f"{paths['checkpoint']}/preview"))
         queries.append(_trigger(preview, trigger).start())
     return JobRun(queries, paths)
