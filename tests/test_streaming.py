@@ -61,6 +61,10 @@ def test_profit_job_sends_only_the_shown_messages_to_the_console(spark, split_lo
     _check_message_preview(jobs.start_analysis(landed_stream(spark, split_log), 2, scratch_dir, trigger=CATCH_UP, preview_rows=3), capsys, 3)
 
 
+def test_volume_job_sends_only_the_shown_messages_to_the_console(spark, split_log, scratch_dir, capsys):
+    _check_message_preview(jobs.start_analysis(landed_stream(spark, split_log), 3, scratch_dir, trigger=CATCH_UP, preview_rows=3), capsys, 3)
+
+
 def _check_message_preview(run, capsys, rows):
     run.await_all()
     shown = [line for line in capsys.readouterr().out.splitlines() if '"priceData"' in line]
