@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
+from tickwise.cli import run_analysis
 from tickwise.functions.decode import decode_messages
 from tickwise.operators import metrics
 from tickwise.schemas import LANDED_SCHEMA
@@ -65,6 +66,11 @@ def test_volume_job_sends_only_the_shown_messages_to_the_console(spark, split_lo
     _check_message_preview(jobs.start_analysis(landed_stream(spark, split_log), 3, scratch_dir, trigger=CATCH_UP, preview_rows=3), capsys, 3)
 
 
+def test_entry_point_sends_only_the_shown_messages_to_the_console(spark, split_log, scratch_dir, capsys):
+    _check_message_preview(run_analysis(spark, "landed", "bars.crypto,bars.equity,bars.fx", "2", landed_path=split_log, work_dir=scratch_dir,
+                                        trigger=CATCH_UP, preview_rows=3), capsys, 3)
+
+
 def _check_message_preview(run, capsys, rows):
     run.await_all()
     shown = [line for line in capsys.readouterr().out.splitlines() if '"priceData"' in line]
