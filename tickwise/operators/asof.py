@@ -4,9 +4,10 @@ Spark has no as-of join operator, and a window over the union of both sides
 partitioned by key would put a busy key in one task.  Here the time axis is
 cut into buckets (days by default):
 
-1. inside the left row's own bucket, an equi-join on (key, bucket) with a
-   ``right_time <= left_time`` filter and a ``max_by`` per left row;
-2. for left rows with no match there, the last right row of the latest
+1. inside a (key, bucket), both sides stand in one time order, and each left
+   row takes the last right row before it; no pairs are built, so many lookups
+   of a busy key cost no more than their rows;
+2. left rows with no match there take the last right row of the latest
    earlier bucket, found over a summary with one row per (key, bucket).
 """
 
@@ -22,29 +23,33 @@ def asof_lookup(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
 
     Keys compare exactly; NULL keys never match.
     """
-    left_cols = left.columns
     payload = F.struct(*[F.col(v).alias(v) for v in values])
     r = (right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
-         .select(F.col(key).alias("_rkey"), F.col(right_time).alias("_rtime"),
-                 F.date_trunc(bucket, right_time).alias("_rbucket"), payload.alias("_payload")))
-    keyed = left.withColumn("_bucket", F.date_trunc(bucket, left_time))
-
-    cond = ((keyed[key] == r["_rkey"]) & (keyed["_bucket"] == r["_rbucket"])
-            & (r["_rtime"] <= keyed[left_time]))
-    local = (keyed.join(r, cond, "inner")
-             .groupBy(*left_cols).agg(F.max_by("_payload", "_rtime").alias("_local")))
-
-    summary = (r.groupBy("_rkey", "_rbucket").agg(F.max_by("_payload", "_rtime").alias("_last"))
-               .select(F.col("_rkey").alias("_k"), F.col("_rbucket").alias("_b"), "_last", F.lit(1).alias("_kind")))
-    markers = (keyed.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"))
-               .distinct().select("_k", "_b", F.lit(None).cast(summary.schema["_last"].dataType).alias("_last"),
-                                  F.lit(0).alias("_kind")))
+         .select(F.col(key).alias("_k"), F.date_trunc(bucket, right_time).alias("_b"),
+                 F.col(right_time).alias("_time"), payload.alias("_payload")))
+    can_match = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    keyed = (left.where(can_match)
+             .select(F.col(key).alias("_k"), F.date_trunc(bucket, left_time).alias("_b"),
+                     F.col(left_time).alias("_time"), F.struct(*[left[c] for c in left.columns]).alias("_left")))
+
+    # Of equal times the right row, which has no _left, comes first.
+    in_bucket = (Window.partitionBy("_k", "_b").orderBy("_time", F.col("_left").isNotNull())
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    local = (r.unionByName(keyed, allowMissingColumns=True)
+             .withColumn("_local", F.last("_payload", ignorenulls=True).over(in_bucket))
+             .where(F.col("_left").isNotNull()).select("_k", "_b", "_left", "_local"))
+
+    summary = (r.groupBy("_k", "_b").agg(F.max_by("_payload", "_time").alias("_last"))
+               .select("_k", "_b", "_last", F.lit(1).alias("_kind")))
+    markers = (keyed.select("_k", "_b").distinct()
+               .select("_k", "_b", F.lit(None).cast(summary.schema["_last"].dataType).alias("_last"),
+                       F.lit(0).alias("_kind")))
     scan = Window.partitionBy("_k").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     carry = (markers.unionByName(summary)
              .withColumn("_carry", F.last("_last", ignorenulls=True).over(scan))
              .where(F.col("_kind") == 0).select("_k", "_b", "_carry"))
 
-    out = (keyed.join(local, left_cols, "left")
-           .join(carry, (keyed[key] == carry["_k"]) & (keyed["_bucket"] == carry["_b"]), "left"))
     best = F.coalesce("_local", "_carry")
-    return out.select(*[keyed[c] for c in left_cols], *[best[v].alias(v) for v in values])
+    found = (local.join(carry, ["_k", "_b"], "left")
+             .select(*[F.col("_left")[c].alias(c) for c in left.columns], *[best[v].alias(v) for v in values]))
+    return found.unionByName(left.where(~can_match), allowMissingColumns=True)
