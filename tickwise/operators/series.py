@@ -80,11 +80,10 @@ def with_halo(indexed: DataFrame, halo: int, size: int = CHUNK_ROWS, idx: str =
     appear again, flagged, at the start of the next chunk."""
     if halo > size:
         raise ValueError("halo must not exceed the chunk size")
-    chunk = F.floor(F.col(idx) / size).cast("bigint")
-    own = indexed.withColumn("chunk", chunk).withColumn("halo", F.lit(False))
-    copies = (indexed.where(F.col(idx) % size >= size - halo)
-              .withColumn("chunk", chunk + 1).withColumn("halo", F.lit(True)))
-    return own.unionByName(copies)
+    # Copies are made row by row: a union would compute the bars twice.
+    own, reached = (F.floor((F.col(idx) + ahead) / size).cast("bigint") for ahead in (0, halo))
+    return (indexed.withColumn("chunk", F.explode(F.array_distinct(F.array(own, reached))))
+            .withColumn("halo", F.col("chunk") != own))
 
 
 def with_time_halo(rows: DataFrame, length_us: int, block_us: int = 3_600_000_000, ts: str = "ts",
