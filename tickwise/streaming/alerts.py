@@ -86,7 +86,7 @@ def start_alerts(messages: DataFrame, watchlists: DataFrame, work_dir: str, trig
                                 F.coalesce("removed_at", F.expr(NEVER)).alias("until")).distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        good, _ = jobs.split_decoded(batch)
+        good, _ = jobs.split_decoded(jobs.decode_batch(batch))
         usable = F.col("ts").isNotNull() & (F.col("close") > 0) & (F.col("close") < float("inf"))
         watched = (good.where(usable).join(entries.select("symbol").distinct(), "symbol", "left_semi")
                    .select("symbol", "ts", "arrival_ts", "topic", "partition", "offset", "close",

@@ -97,15 +97,19 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "1 minute"}))
 
 
-def split_decoded(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded ticks (with ``arrival_ts``) and the quarantine of undecodable messages."""
+def decode_batch(batch: DataFrame) -> DataFrame:
+    """Every message decoded, with its text where that failed; persist it before splitting, as decoding is the costly part."""
     decoded = decode_messages(batch, keep=["topic", "partition", "offset", "timestamp", "value"])
+    payload = F.when(F.col("error").isNotNull(), message_text("value"))
+    return decoded.withColumn("payload", payload).drop("value")
+
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ticks (with ``arrival_ts``) and the quarantine of undecodable messages, from :func:`decode_batch`."""
     good = (decoded.where(F.col("error").isNull())
             .select("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"),
                     "symbol", "ts", "open", "high", "low", "close", "volume"))
-    bad = (decoded.where(F.col("error").isNotNull())
-           .select("topic", "partition", "offset", "timestamp", "error",
-                   message_text("value").alias("payload")))
+    bad = decoded.where(F.col("error").isNotNull()).select(*QUARANTINE_COLUMNS)
     return good, bad
 
 
@@ -144,7 +148,7 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
     leader_log = leaders_table(spark, paths["leaders"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = decode_batch(batch).persist()
         good, bad = split_decoded(batch)
         changelog.write_batch(bad, paths["quarantine"], batch_id)
         window = window_column("arrival_ts", length, analysis.slide)
@@ -255,7 +259,7 @@ def start_window_scores(messages: DataFrame, work_dir: str, trigger: dict | None
     table.every = merge_every
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = decode_batch(batch).persist()
         good, bad = split_decoded(batch)
         changelog.write_batch(bad, paths["quarantine"], batch_id)
         sums = good.groupBy(window_column("arrival_ts", WINDOW_LENGTH, SLIDE), "symbol").agg(
@@ -335,7 +339,7 @@ def start_quarantine(messages: DataFrame, work_dir: str, trigger: dict | None =
     paths = {name: f"{work_dir}/{name}" for name in ["ticks", "quarantine", "error_counts", "checkpoint"]}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = decode_batch(batch).persist()
         good, bad = split_decoded(batch)
         changelog.write_batch(good, paths["ticks"], batch_id)
         changelog.write_batch(bad, paths["quarantine"], batch_id)
@@ -359,7 +363,7 @@ def start_landing(messages: DataFrame, work_dir: str, trigger: dict | None = Non
     paths = {name: f"{work_dir}/{name}" for name in ["ticks", "quarantine", "checkpoint"]}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = decode_batch(batch).persist()
         good, bad = split_decoded(batch)
         changelog.append_new_records(good, paths["ticks"], batch_id, spark)
         changelog.append_new_records(bad, paths["quarantine"], batch_id, spark)
@@ -421,7 +425,7 @@ def start_preview(messages: DataFrame, work_dir: str, trigger: dict | None = Non
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         raw = batch.select(F.lit("message").alias("kind"), message_text("value").alias("text")).limit(rows)
-        good, _ = split_decoded(batch)
+        good, _ = split_decoded(decode_batch(batch))
         results = (good.groupBy(window_column("arrival_ts", length, SLIDE), "symbol")
                    .agg(F.avg("close").alias("avg_close")).transform(flatten_window)
                    .withColumn("place", F.row_number().over(Window.partitionBy("window_start").orderBy("symbol")))
