@@ -101,6 +101,17 @@ def test_spans_across_windows(corpus, tagger):
     assert sum((cut + 1, cut + 15, 3, False) in spans for cut, spans in zip(range(100, 500, 23), found)) >= len(found) - 2
 
 
+def test_every_window_is_read(corpus, tagger):
+    # Made up; neither a digit, an @ nor a spelled dot stands near these addresses.
+    text = " ".join(corpus[210:214]).translate({ord(c): None for c in "0123456789"})
+    found = 0
+    for cut in range(100, 500, 23):
+        at = text.rfind(" ", 0, cut) + 1
+        spans = pd_spans.all_spans([f"{text[:at]}maria (at) office.org {text[at:]}"], tagger)[0]
+        found += (at, at + 21, 0, False) in spans
+    assert found >= 14
+
+
 def test_query(spark, tmp_path, monkeypatch, tagger):
     monkeypatch.setattr(pd_spans, "learn_tagger", lambda docs: tagger)
     rows = [(n, t) for n, t in enumerate([None, "", "", *made_up_texts()[:300], "b " * 20_000 + " +1 (377) 555-0271"])]
