@@ -22,20 +22,23 @@ VOLUME_LABEL = "Stock that can be purchased : "
 LEADER_COLUMNS = ["window_start", "window_end", "symbol", "score"]
 
 
-def top_symbol(scores: DataFrame, score_col: str, keys: list[str] | None = None) -> DataFrame:
+def top_symbol(scores: DataFrame, score_col: str, keys: list[str] | None = None, empty_windows: bool = False) -> DataFrame:
     """The row with the greatest score of each window (per ``keys``, if given).
 
-    NULL and NaN scores are dropped first (NaN would otherwise compare greater
+    NULL and NaN scores do not count (NaN would otherwise compare greater
     than every number).  Among equal scores a NULL symbol comes first, then the
-    smallest symbol by code point.  Windows left without rows are absent.
+    smallest symbol by code point.  Windows without a valid score are absent,
+    or with ``empty_windows`` have a NULL symbol and score.
     """
     keys = keys or []
-    valid = scores.where(F.col(score_col).isNotNull() & ~F.isnan(score_col))
+    valid = F.col(score_col).isNotNull() & ~F.isnan(score_col)
+    if not empty_windows:
+        scores = scores.where(valid)
     best = F.min_by(
         F.struct(F.col("symbol"), F.col(score_col).alias("score")),
-        F.struct((-F.col(score_col)).alias("neg"), F.col("symbol")),
+        F.when(valid, F.struct((-F.col(score_col)).alias("neg"), F.col("symbol"))),
     ).alias("best")
-    return (valid.groupBy(*keys, "window_start", "window_end").agg(best)
+    return (scores.groupBy(*keys, "window_start", "window_end").agg(best)
             .select(*keys, "window_start", "window_end", "best.symbol", "best.score"))
 
 

@@ -170,12 +170,9 @@ def _process_analysis_batch(spark: SparkSession, analysis: Analysis, paths: dict
             if preview_rows:
                 sinks.preview(scores.orderBy("window_start", "symbol"), preview_rows)
             if analysis.label is not None:
-                top = leaders.top_symbol(scores, analysis.measure)
-                # A window whose last valid score is gone loses the leader stored earlier.
-                ends = ["window_start", "window_end"]
-                emptied = scores.select(ends).distinct().join(top, ends, "left_anti")
-                top = top.unionByName(emptied, allowMissingColumns=True)
-                leader_log.write(top, batch_id)
+                # A window whose last valid score is gone loses the leader stored earlier.  One pass finds both:
+                # in a join of the scores with themselves, Spark would decode the messages again for one side.
+                leader_log.write(leaders.top_symbol(scores, analysis.measure, empty_windows=True), batch_id)
                 _announce(spark, analysis, paths, leader_log.read(), scores, batch_id)
             scores.unpersist()
         touched.unpersist()
