@@ -94,6 +94,12 @@ def test_profit_job_reads_each_message_once(spark, split_log, scratch_dir):
     assert reads.value == spark.read.parquet(split_log).count()
 
 
+def test_volume_job_reads_each_message_once(spark, split_log, scratch_dir):
+    reads = spark.sparkContext.accumulator(0)
+    jobs.start_analysis(_counted(landed_stream(spark, split_log), reads), 3, scratch_dir, trigger=CATCH_UP, preview_rows=0).await_all()
+    assert reads.value == spark.read.parquet(split_log).count()
+
+
 def test_volume_job_restart_adds_nothing(spark, split_log, scratch_dir):
     first = jobs.start_analysis(landed_stream(spark, split_log, max_files_per_trigger=2), 3, scratch_dir,
                                 trigger=CATCH_UP)
