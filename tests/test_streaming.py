@@ -100,6 +100,14 @@ def test_volume_job_reads_each_message_once(spark, split_log, scratch_dir):
     assert reads.value == spark.read.parquet(split_log).count()
 
 
+def test_entry_point_reads_each_message_once(spark, split_log, scratch_dir, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("tickwise.cli.landed_stream", lambda *args: _counted(landed_stream(*args), reads))
+    run_analysis(spark, "landed", "bars.crypto,bars.equity,bars.fx", "2", landed_path=split_log, work_dir=scratch_dir,
+                 trigger=CATCH_UP, preview_rows=0).await_all()
+    assert reads.value == spark.read.parquet(split_log).count()
+
+
 def test_volume_job_restart_adds_nothing(spark, split_log, scratch_dir):
     first = jobs.start_analysis(landed_stream(spark, split_log, max_files_per_trigger=2), 3, scratch_dir,
                                 trigger=CATCH_UP)
