@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwise.llm import phrases, queries
@@ -89,3 +91,13 @@ def test_collocations(spark, folder, monkeypatch, bucket_bytes, hot_share):
     found = [tuple(r) for r in queries.collocations(spark, folder).collect()]
     assert sorted(found) == sorted(expected_collocations(made_up_docs()))
     assert queries.collocations(spark, f"{folder}/none").collect() == []
+
+
+def test_suffixes_leave_a_task_in_small_batches(monkeypatch):
+    texts = pa.record_batch([["en"] * 200, [f"word{i} of many, word{i} again" for i in range(200)]], ["lang", "text"])
+    task = phrases._task(3, phrases._dealer(3, 50, np.array([], np.int64)))
+    whole = [row for batch in task(iter([texts])) for row in batch.to_pylist()]
+    monkeypatch.setattr(phrases, "SUFFIXES_SENT", 20)
+    batches = list(task(iter([texts])))
+    assert len(batches) > 10
+    assert [row for batch in batches for row in batch.to_pylist()] == whole
