@@ -9,7 +9,7 @@ import pytest
 
 from tickwise.llm import personal_data as pd_spans
 from tickwise.llm import queries
-from tickwise.llm.span_tagger import N_CLASSES, SpanTagger
+from tickwise.llm.span_tagger import N_CLASSES, SpanTagger, character_classes
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -112,6 +112,34 @@ def test_every_window_is_read(corpus, tagger):
     assert found >= 14
 
 
+def plain_best_path(scores, moves):
+    best, back = scores[0], []
+    for now in scores[1:]:
+        step = best[:, None] + moves
+        back.append(step.argmax(axis=0))
+        best = step.max(axis=0) + now
+    path = [int(best.argmax())]
+    for before in reversed(back):
+        path.append(int(before[path[-1]]))
+    return path[::-1]
+
+
+def test_paths_are_searched_only_where_spans_may_be(corpus, tagger):
+    # Made-up addresses stand in every tenth text.
+    texts = [t[:150] + (" maria (at) office.org" if n % 10 == 0 else "") for n, t in enumerate(corpus[200:])]
+    texts.sort(key=len)
+    lengths = np.array([len(t) for t in texts])
+    codes = np.zeros((lengths.max(), len(texts)), np.uint8)
+    for n, text in enumerate(texts):
+        codes[:len(text), n] = character_classes(text)
+    scores = tagger.scores(codes, lengths)
+    tagged = np.array([any(plain_best_path(scores[:, :, n], tagger.moves)) for n in range(len(texts))])
+    searched = tagger._may_hold_spans(scores)
+    assert tagged.sum() >= 10 and searched[tagged].all()
+    assert searched.sum() <= tagged.sum() + 20
+    assert {w for w, *_ in tagger.spans(codes, lengths)} == set(np.flatnonzero(tagged).tolist())
+
+
 def test_query(spark, tmp_path, monkeypatch, tagger):
     monkeypatch.setattr(pd_spans, "learn_tagger", lambda docs: tagger)
     rows = [(n, t) for n, t in enumerate([None, "", "", *made_up_texts()[:300], "b " * 20_000 + " +1 (377) 555-0271"])]
